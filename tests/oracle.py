@@ -56,3 +56,13 @@ def assert_same_rows(df, sql: str, tables_dir: str) -> None:
     assert len(got) == len(want), f"{len(got)} rows from Spark, {len(want)} expected"
     for g, w in zip(got, want):
         assert all(_same(x, y) for x, y in zip(g, w)), f"\nspark:  {g}\nduckdb: {w}"
+
+
+def assert_rows_equal(got, want) -> None:
+    """Two Spark frames hold the same multiset of rows (columns matched by name)."""
+    want = want.select(*got.columns)
+    a = sorted((tuple(_norm(v) for v in r) for r in got.collect()), key=_sort_key)
+    b = sorted((tuple(_norm(v) for v in r) for r in want.collect()), key=_sort_key)
+    assert len(a) == len(b), f"{len(a)} rows, {len(b)} expected"
+    for x, y in zip(a, b):
+        assert all(_same(p, q) for p, q in zip(x, y)), f"\n got:  {x}\n want: {y}"
