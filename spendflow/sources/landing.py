@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from spendflow.functions.parsing import is_bad, parse_field
 from spendflow.schemas import LANDING_FIELDS, LANDING_SCHEMA, LINE_KEYS
@@ -32,6 +33,8 @@ def type_landing(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     ``lines`` holds the 23 fields as text, in file order, possibly after other
     columns; ``keep`` names columns to carry in front (the line keys by
     default, when present).  No cleaning: text keeps its padding and case.
+    Fields that are already typed (rows read by :func:`read_landing_csv`)
+    are kept as they are.
     """
     if keep is None:
         keep = [c for c in LINE_KEYS if c in lines.columns]
@@ -40,13 +43,20 @@ def type_landing(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
         raise ValueError(
             f"landing lines need {len(LANDING_FIELDS)} fields after {keep}, got {len(texts)}"
         )
-    typed = [
-        parse_field(F.col(t), f.dataType).alias(f.name)
-        for t, f in zip(texts, LANDING_SCHEMA.fields)
-    ]
+    typed = [_typed(lines, t, f.dataType).alias(f.name) for t, f in zip(texts, LANDING_SCHEMA.fields)]
     return lines.select(*keep, *typed)
 
 
+def _typed(lines: DataFrame, name: str, target) -> F.Column:
+    """Type a text column by the landing rules; a column already typed passes through."""
+    source = lines.schema[name].dataType
+    if isinstance(source, StringType):
+        return parse_field(F.col(name), target)
+    if source == target:
+        return F.col(name)
+    return F.col(name).cast(target)
+
+
 def bad_fields(lines: DataFrame) -> DataFrame:
     """One row per line and field whose text is present but does not type.
 
