@@ -71,3 +71,8 @@ def age(rule: str, dob: Column, as_of: Column) -> Column:
         return AGE_RULES[rule](dob, as_of)
     except KeyError:
         raise ValueError(f"unknown age rule {rule!r}; expected one of {sorted(AGE_RULES)}") from None
+
+
+def load_stamp_of(clock: Column, zone: str = STAMP_ZONE) -> Column:
+    """``load_stamp`` for a clock held in a column (one per row, e.g. per owner)."""
+    return F.from_utc_timestamp(F.date_trunc("second", clock), zone)

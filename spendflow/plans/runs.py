@@ -288,3 +288,6 @@ _ARRIVAL_RAW = (
 )
 # Files loaded one at a time: each month ends with the rows of the last file holding it.
 INGEST_BY_ARRIVAL_SQL = _ARRIVAL_RAW
+
+# Typed, trimmed, stamped and month keyed landing lines (one raw load batch).
+RAW_BATCH_SQL = _BATCH
