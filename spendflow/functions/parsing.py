@@ -50,15 +50,18 @@ def parse_integral(text: Column, data_type: DataType) -> Column:
 
 
 def parse_decimal(text: Column, data_type: DecimalType) -> Column:
-    digits = F.regexp_replace(text, ",", "")
+    digits = F.replace(text, F.lit(","), F.lit(""))
     return F.when(digits.rlike(DECIMAL_TEXT), digits.try_cast(data_type))
 
 
 def parse_field(text: Column, data_type: DataType) -> Column:
-    """Type one landing field's text; untypable text gives NULL."""
-    text = present(text)
+    """Type one landing field's text; untypable text gives NULL.
+
+    Empty text is NULL for every type: text fields map it explicitly, the
+    other types reject it through their literal check or cast.
+    """
     if isinstance(data_type, StringType):
-        return text
+        return present(text)
     if isinstance(data_type, (IntegerType, LongType)):
         return parse_integral(text, data_type)
     if isinstance(data_type, DecimalType):

@@ -10,18 +10,17 @@ from spendflow.functions.stamps import month_key
 from spendflow.functions.validity import is_valid
 
 
-def trim_strings(df: DataFrame) -> DataFrame:
-    """Strip outer spaces from every string column; tabs stay.
+def trim_strings(df: DataFrame, only: list[str] | None = None) -> DataFrame:
+    """Strip outer spaces from every string column (or those in ``only``); tabs stay.
 
     Other columns, the column names and their order are unchanged.  Trimming
     twice changes nothing.
     """
-    return df.select(
-        *[
-            F.trim(F.col(f.name)).alias(f.name) if isinstance(f.dataType, StringType) else F.col(f.name)
-            for f in df.schema.fields
-        ]
-    )
+    def trimmed(f) -> bool:
+        return isinstance(f.dataType, StringType) and (only is None or f.name in only)
+
+    return df.select(*[F.trim(F.col(f.name)).alias(f.name) if trimmed(f) else F.col(f.name)
+                       for f in df.schema.fields])
 
 
 def keep_valid(df: DataFrame, mode: str) -> DataFrame:

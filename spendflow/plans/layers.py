@@ -34,7 +34,7 @@ def clean_landing(lines: DataFrame) -> DataFrame:
 
     The line keys are carried along when ``lines`` has them.
     """
-    return with_month(trim_strings(type_landing(lines)))
+    return with_month(trim_strings(type_landing(lines), only=LANDING_FIELDS))
 
 
 def raw_rows(lines: DataFrame, now: Clock = None, keep_line_keys: bool = False) -> DataFrame:

@@ -56,56 +56,64 @@ def landing_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_snapshot(spark, tables_dir, "landing_files")
 
 
+ALL_LAYERS = ("raw", "curated", "summary")
+
+
 def start_tables(spark: SparkSession, tables_dir: str, database: str,
-                 names: tuple[str, str, str] = ("raw_tx", "curated_tx", "summary")) -> LayerTables:
-    """Create the three layer tables in ``database`` as copies of the snapshots."""
+                 names: tuple[str, str, str] = ("raw_tx", "curated_tx", "summary"),
+                 layers: tuple[str, ...] = ALL_LAYERS) -> LayerTables:
+    """Create the layer tables in ``database`` as copies of the snapshots.
+
+    Only the ``layers`` a run reads or writes are copied.
+    """
     use_utc(spark)
     tables = LayerTables(*(f"{database}.{n}" for n in names))
-    load_table(spark, tables.raw, read_snapshot(spark, tables_dir, "raw_tx_existing"),
-               RAW_PARTITION)
-    load_table(spark, tables.curated, read_snapshot(spark, tables_dir, "curated_tx_existing"),
-               CURATED_PARTITION)
-    load_table(spark, tables.summary, read_snapshot(spark, tables_dir, "summary_existing"),
-               SUMMARY_PARTITION)
+    seeds = {"raw": (tables.raw, "raw_tx_existing", RAW_PARTITION),
+             "curated": (tables.curated, "curated_tx_existing", CURATED_PARTITION),
+             "summary": (tables.summary, "summary_existing", SUMMARY_PARTITION)}
+    for layer in layers:
+        name, snapshot, partition = seeds[layer]
+        load_table(spark, name, read_snapshot(spark, tables_dir, snapshot), partition)
     return tables
 
 
-def _fresh(spark: SparkSession, tables_dir: str, prefix: str) -> LayerTables:
+def _fresh(spark: SparkSession, tables_dir: str, prefix: str,
+           layers: tuple[str, ...] = ALL_LAYERS) -> LayerTables:
     use_utc(spark)
-    return start_tables(spark, tables_dir, new_database(spark, prefix))
+    return start_tables(spark, tables_dir, new_database(spark, prefix), layers=layers)
 
 
 def raw_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All landing lines as one raw load into the stored raw table; returns the table."""
-    tables = _fresh(spark, tables_dir, "raw_ingest")
+    tables = _fresh(spark, tables_dir, "raw_ingest", ("raw",))
     pipeline.ingest(landing_lines(spark, tables_dir), tables.raw, SNAPSHOT_CLOCK)
     return spark.table(tables.raw)
 
 
 def curate_any(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the stored raw table with the lenient rule; returns the curated table."""
-    tables = _fresh(spark, tables_dir, "curate_any")
+    tables = _fresh(spark, tables_dir, "curate_any", ("raw", "curated"))
     pipeline.curate(spark, tables.raw, tables.curated, "any", SNAPSHOT_CLOCK)
     return spark.table(tables.curated)
 
 
 def curate_all(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Curate the stored raw table with the strict rule; returns the curated table."""
-    tables = _fresh(spark, tables_dir, "curate_all")
+    tables = _fresh(spark, tables_dir, "curate_all", ("raw", "curated"))
     pipeline.curate(spark, tables.raw, tables.curated, "all", SNAPSHOT_CLOCK)
     return spark.table(tables.curated)
 
 
 def monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Summarize the stored curated table into the summary table; returns it."""
-    tables = _fresh(spark, tables_dir, "monthly_summary")
+    tables = _fresh(spark, tables_dir, "monthly_summary", ("curated", "summary"))
     pipeline.summarize(spark, tables.curated, tables.summary, "days_365", SNAPSHOT_CLOCK)
     return spark.table(tables.summary)
 
 
 def monthly_summary_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The variant summary (calendar-year age, card count, split by load stamp)."""
-    tables = _fresh(spark, tables_dir, "monthly_summary_calendar")
+    tables = _fresh(spark, tables_dir, "monthly_summary_calendar", ("curated", "summary"))
     pipeline.summarize(spark, tables.curated, tables.summary, "calendar_year", SNAPSHOT_CLOCK)
     return spark.table(tables.summary)
 
@@ -142,13 +150,13 @@ def owner_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def summary_full_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the summary from the curated table and replace the summary whole."""
-    tables = _fresh(spark, tables_dir, "summary_full_replace")
+    tables = _fresh(spark, tables_dir, "summary_full_replace", ("curated", "summary"))
     return pipeline.rebuild_summary(spark, tables.curated, tables.summary, SNAPSHOT_CLOCK)
 
 
 def ingest_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Landing files loaded one at a time in arrival order into the raw table."""
-    tables = _fresh(spark, tables_dir, "ingest_by_arrival")
+    tables = _fresh(spark, tables_dir, "ingest_by_arrival", ("raw",))
     return pipeline.ingest_by_arrival(
         landing_lines(spark, tables_dir), landing_files(spark, tables_dir), tables.raw,
         f"{tables.raw}_loaded_files", SNAPSHOT_CLOCK)
@@ -164,7 +172,7 @@ def end_to_end_by_arrival(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def raw_upsert_by_trans_num(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Merge the landing lines into the stored raw table by transaction number."""
-    tables = _fresh(spark, tables_dir, "raw_upsert")
+    tables = _fresh(spark, tables_dir, "raw_upsert", ("raw",))
     return pipeline.upsert_by_trans_num(landing_lines(spark, tables_dir),
                                         landing_files(spark, tables_dir), tables.raw,
                                         SNAPSHOT_CLOCK)

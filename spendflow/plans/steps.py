@@ -95,7 +95,7 @@ def derive_column(spark: SparkSession, tables_dir: str) -> DataFrame:
 def trim_strings_step(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed landing lines with outer spaces stripped from every text column."""
     use_utc(spark)
-    return trim_strings(type_landing(landing_lines(spark, tables_dir)))
+    return trim_strings(type_landing(landing_lines(spark, tables_dir)), only=LANDING_FIELDS)
 
 
 def conform_layout(spark: SparkSession, tables_dir: str) -> DataFrame:
