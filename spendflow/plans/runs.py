@@ -10,6 +10,8 @@ use one fixed clock so their results are reproducible.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,7 +36,7 @@ from spendflow.schemas import (
     SUMMARY_COLUMNS,
     SUMMARY_PARTITION,
 )
-from spendflow.session import new_database, use_utc
+from spendflow.session import checkpoint_root, new_database, use_utc
 from spendflow.sources.landing import type_landing
 from spendflow.sources.tables import load_table, read_month
 
@@ -125,23 +127,29 @@ def end_to_end_run(spark: SparkSession, tables_dir: str) -> DataFrame:
                                  SNAPSHOT_CLOCK)
 
 
-def owner_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def owner_runs(spark: SparkSession, tables_dir: str, max_parallel: int = 4) -> DataFrame:
     """The three-layer load once per owner, each with its own settings and tables.
 
     Owner settings are read as parameters (a few rows per owner, collected to
     the driver); each owner's tables live in that owner's own database.
     """
     use_utc(spark)
+    checkpoint_root(spark)
     settings = read_snapshot(spark, tables_dir, "owner_settings").orderBy("owner").collect()
     lines = landing_lines(spark, tables_dir)
-    results = []
-    for s in settings:
+
+    def run_owner(s) -> DataFrame:
         database = new_database(spark, "owner_runs")
         tables = start_tables(spark, tables_dir, database,
                               (s.raw_table, s.curated_table, s.summary_table))
         clock = s.run_at.replace(microsecond=0)
         summary = pipeline.run_pipeline(lines, tables, s.filter_mode, s.age_rule, clock)
-        results.append(summary.select(F.lit(s.owner).alias("owner"), "*"))
+        return summary.select(F.lit(s.owner).alias("owner"), "*")
+
+    # Owners share no table and writes never touch session settings, so their
+    # runs can go concurrently as separate Spark jobs.
+    with ThreadPoolExecutor(max_workers=max_parallel) as pool:
+        results = list(pool.map(run_owner, settings))
     out = results[0]
     for r in results[1:]:
         out = out.unionByName(r)
