@@ -70,7 +70,8 @@ def curate(spark: SparkSession, raw_table: str, curated_table: str, mode: str =
 def summarize(spark: SparkSession, curated_table: str, summary_table: str,
               age_rule: str = "days_365", now: Clock = None) -> None:
     """Summary load: the whole curated table summarized; replaces its months."""
-    replace_months(summary_for_rule(spark.table(curated_table), age_rule, now), summary_table)
+    replace_months(summary_for_rule(spark.table(curated_table), age_rule, now), summary_table,
+                   balance_by=SUMMARY_PARTITION)
 
 
 def run_pipeline(lines: DataFrame, tables: LayerTables, mode: str = "any",

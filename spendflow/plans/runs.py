@@ -226,19 +226,19 @@ _SUMMARY_STORED = stored("summary_existing", SUMMARY_COLUMNS, ("dt_carga",))
 _BATCH = f"SELECT {RAW_COLS}, {STAMP} AS dt_carga, anomes FROM ({CLEAN_LANDING_SQL})"
 
 
-def _replace_months(existing: str, new: str, month: str) -> str:
+def replace_months_sql(existing: str, new: str, month: str) -> str:
     return (f"WITH e AS ({existing}), n AS ({new}) "
             f"SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM n WHERE n.{month} IS NOT DISTINCT "
             f"FROM e.{month}) UNION ALL SELECT * FROM n")
 
 
-def _curated_from(raw: str, rule: str) -> str:
+def curated_sql(raw: str, rule: str) -> str:
     return (f"SELECT id, trans_date_trans_time, cc_num, category, amt, \"first\" AS first_name, "
             f"\"last\" AS last_name, gender, dob, {STAMP} AS dt_carga, anomes FROM ({raw}) "
             f"WHERE amt > 0 {rule} cc_num IS NOT NULL")
 
 
-def _summary_from(curated: str) -> str:
+def summary_sql(curated: str) -> str:
     return (f"SELECT cc_num AS numero_cartao_credito_cliente, first_name AS nome_cliente, "
             f"last_name AS sobrenome_cliente, gender AS genero_pessoa, "
             f"CAST(trunc(({AS_OF} - dob) / 365) AS INTEGER) AS idade_cliente, "
@@ -247,7 +247,7 @@ def _summary_from(curated: str) -> str:
             f"anomes AS ano_mes_transacoes FROM ({curated}) GROUP BY ALL")
 
 
-def _summary_by_load_from(curated: str) -> str:
+def summary_by_load_sql(curated: str) -> str:
     return (f"SELECT numero_cartao_credito_cliente, nome_cliente, sobrenome_cliente, "
             f"genero_pessoa, idade_cliente, soma_valor_transacoes, qtd_transacoes, {STAMP} AS "
             f"dt_carga, ano_mes_transacoes FROM (SELECT cc_num AS numero_cartao_credito_cliente, "
@@ -259,21 +259,21 @@ def _summary_by_load_from(curated: str) -> str:
 
 
 # The raw table after one load of all landing lines.
-RAW_INGEST_SQL = _replace_months(_RAW_STORED, _BATCH, "anomes")
+RAW_INGEST_SQL = replace_months_sql(_RAW_STORED, _BATCH, "anomes")
 # The curated table after curating the stored raw table, lenient and strict.
-CURATE_ANY_SQL = _replace_months(_CURATED_STORED, _curated_from(_RAW_STORED, "OR"), "anomes")
-CURATE_ALL_SQL = _replace_months(_CURATED_STORED, _curated_from(_RAW_STORED, "AND"), "anomes")
+CURATE_ANY_SQL = replace_months_sql(_CURATED_STORED, curated_sql(_RAW_STORED, "OR"), "anomes")
+CURATE_ALL_SQL = replace_months_sql(_CURATED_STORED, curated_sql(_RAW_STORED, "AND"), "anomes")
 # The summary table after summarizing the stored curated table.
-MONTHLY_SUMMARY_SQL = _replace_months(_SUMMARY_STORED, _summary_from(_CURATED_STORED),
+MONTHLY_SUMMARY_SQL = replace_months_sql(_SUMMARY_STORED, summary_sql(_CURATED_STORED),
                                       "ano_mes_transacoes")
-MONTHLY_SUMMARY_CALENDAR_SQL = _replace_months(
-    _SUMMARY_STORED, _summary_by_load_from(_CURATED_STORED), "ano_mes_transacoes")
+MONTHLY_SUMMARY_CALENDAR_SQL = replace_months_sql(
+    _SUMMARY_STORED, summary_by_load_sql(_CURATED_STORED), "ano_mes_transacoes")
 # The summary rebuilt whole from the stored curated table.
-SUMMARY_FULL_REPLACE_SQL = _summary_from(_CURATED_STORED)
+SUMMARY_FULL_REPLACE_SQL = summary_sql(_CURATED_STORED)
 # Raw, curated, summary in order through the stored tables.
 _E2E_RAW = RAW_INGEST_SQL
-_E2E_CURATED = _replace_months(_CURATED_STORED, _curated_from(_E2E_RAW, "OR"), "anomes")
-END_TO_END_RUN_SQL = _replace_months(_SUMMARY_STORED, _summary_from(_E2E_CURATED),
+_E2E_CURATED = replace_months_sql(_CURATED_STORED, curated_sql(_E2E_RAW, "OR"), "anomes")
+END_TO_END_RUN_SQL = replace_months_sql(_SUMMARY_STORED, summary_sql(_E2E_CURATED),
                                      "ano_mes_transacoes")
 LANDING_SCAN_ORACLE_SQL = LANDING_SCAN_SQL
 SUMMARY_FOR_MONTH_SQL = f"SELECT * FROM ({_SUMMARY_STORED}) WHERE ano_mes_transacoes = 202305"

@@ -24,8 +24,8 @@ from spendflow.plans.layers import summary_rows, summary_rows_by_load
 from spendflow.plans.oracle_sql import AS_OF, CLEAN_LANDING_SQL, LANDING_SCAN_SQL, stored
 from spendflow.plans.runs import (
     SNAPSHOT_CLOCK,
-    _summary_by_load_from,
-    _summary_from,
+    summary_by_load_sql,
+    summary_sql,
     landing_lines,
     read_snapshot,
 )
@@ -221,8 +221,8 @@ POSITIVE_AMOUNT_SQL = f"SELECT * FROM ({_RAW}) WHERE amt > 0"
 CARD_PRESENT_SQL = f"SELECT * FROM ({_RAW}) WHERE cc_num IS NOT NULL"
 FILTER_ANY_SQL = f"SELECT * FROM ({_RAW}) WHERE amt > 0 OR cc_num IS NOT NULL"
 FILTER_ALL_SQL = f"SELECT * FROM ({_RAW}) WHERE amt > 0 AND cc_num IS NOT NULL"
-GROUP_CUSTOMER_MONTH_SQL = _summary_from(_CUR)
-GROUP_BY_LOAD_SQL = _summary_by_load_from(_CUR)
+GROUP_CUSTOMER_MONTH_SQL = summary_sql(_CUR)
+GROUP_BY_LOAD_SQL = summary_by_load_sql(_CUR)
 SUM_MONEY_SQL = f"SELECT anomes, TRY_CAST(sum(amt) AS DECIMAL(18,2)) AS amount FROM ({_CUR}) GROUP BY 1"
 SUM_WIDE_SQL = f"SELECT anomes, sum(amt) AS amount FROM ({_CUR}) GROUP BY 1"
 COUNT_ROWS_SQL = f"SELECT anomes, CAST(count(*) AS INTEGER) AS rows FROM ({_CUR}) GROUP BY 1"

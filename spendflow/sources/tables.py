@@ -66,14 +66,21 @@ def _stores_dynamic(spark: SparkSession, name: str) -> bool:
     return bool(rows) and "partitionoverwritemode=dynamic" in rows[0]["data_type"].lower()
 
 
-def replace_months(df: DataFrame, name: str) -> None:
+def replace_months(df: DataFrame, name: str, balance_by: str | None = None) -> None:
     """Write ``df`` into table ``name``, replacing only the months it contains.
 
     A month (NULL included) with new rows is rewritten whole; months without
-    new rows keep their rows; an empty frame changes nothing.
+    new rows keep their rows; an empty frame changes nothing.  ``balance_by``
+    (the partition column) adds a rebalancing shuffle before the write, so
+    each month is written as a few files of the advisory size instead of one
+    small file per task and month; adaptive execution splits a month that is
+    too large for one task.  Worth it for small outputs such as the summary;
+    map-side writes avoid a full shuffle of the large layers.
     """
     spark = df.sparkSession
     rows = conform(df, spark.table(name).schema)
+    if balance_by is not None:
+        rows = rows.hint("rebalance", balance_by)
     if _stores_dynamic(spark, name):
         rows.write.insertInto(name, overwrite=True)
         return
