@@ -5,5 +5,3 @@ renamed into a curated table, and aggregated into a monthly spend summary per
 cardholder.  Every step is a DataFrame transformation, so Catalyst plans the
 work and the same code runs on a laptop or a large cluster.
 """
-
-__all__ = ["schemas"]

@@ -135,15 +135,3 @@ def summary_for_rule(curated: DataFrame, age_rule: str, now: Clock = None) -> Da
         raise ValueError(f"unknown age rule {age_rule!r}") from None
     return stored_summary(build(curated, now, age_rule))
 
-
-__all__ = [
-    "LANDING_FIELDS",
-    "clean_landing",
-    "curated_rows",
-    "kept_rows",
-    "raw_rows",
-    "stored_summary",
-    "summary_for_rule",
-    "summary_rows",
-    "summary_rows_by_load",
-]

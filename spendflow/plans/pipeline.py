@@ -24,7 +24,6 @@ from spendflow.schemas import (
     SUMMARY_SCHEMA,
 )
 from spendflow.sources.tables import (
-    append_rows,
     create_table,
     replace_months,
     replace_table,
@@ -218,23 +217,3 @@ def upsert_by_trans_num(lines: DataFrame, files: DataFrame, raw_table: str,
     replace_months(new_rows, raw_table)
     return spark.table(raw_table)
 
-
-def copy_into(rows: DataFrame, table: str) -> None:
-    """Append ``rows`` to ``table`` (used to start a run from stored snapshots)."""
-    append_rows(rows, table)
-
-
-__all__ = [
-    "LayerTables",
-    "copy_into",
-    "create_layer_tables",
-    "curate",
-    "ingest",
-    "ingest_by_arrival",
-    "latest_versions",
-    "rebuild_summary",
-    "run_by_arrival",
-    "run_pipeline",
-    "summarize",
-    "upsert_by_trans_num",
-]
