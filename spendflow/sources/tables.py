@@ -59,18 +59,25 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
                        for f in schema.fields])
 
 
-def _stores_dynamic(spark: SparkSession, name: str) -> bool:
+def _stored_mode(spark: SparkSession, name: str) -> str | None:
+    """The overwrite mode stored as a table option, if any (``dynamic`` or ``static``)."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where(
         F.col("col_name") == "Storage Properties"
     ).collect()
-    return bool(rows) and "partitionoverwritemode=dynamic" in rows[0]["data_type"].lower()
+    props = rows[0]["data_type"].lower() if rows else ""
+    for mode in ("dynamic", "static"):
+        if f"partitionoverwritemode={mode}" in props:
+            return mode
+    return None
 
 
 def replace_months(df: DataFrame, name: str, balance_by: str | None = None) -> None:
     """Write ``df`` into table ``name``, replacing only the months it contains.
 
     A month (NULL included) with new rows is rewritten whole; months without
-    new rows keep their rows; an empty frame changes nothing.  ``balance_by``
+    new rows keep their rows; an empty frame changes nothing.  A table that
+    stores the static overwrite mode is refused, since that option would
+    override the session and wipe every other month.  ``balance_by``
     (the partition column) adds a rebalancing shuffle before the write, so
     each month is written as a few files of the advisory size instead of one
     small file per task and month; adaptive execution splits a month that is
@@ -81,7 +88,11 @@ def replace_months(df: DataFrame, name: str, balance_by: str | None = None) -> N
     rows = conform(df, spark.table(name).schema)
     if balance_by is not None:
         rows = rows.hint("rebalance", balance_by)
-    if _stores_dynamic(spark, name):
+    stored = _stored_mode(spark, name)
+    if stored == "static":
+        raise ValueError(f"table {name} stores partitionOverwriteMode=static: an overwrite "
+                         "would replace every month, not only the new rows' months")
+    if stored == "dynamic":
         rows.write.insertInto(name, overwrite=True)
         return
     before = spark.conf.get(_MODE_KEY)

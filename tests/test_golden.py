@@ -184,3 +184,20 @@ def test_summary_sum_overflow_is_null(spark):
 def test_pipeline_rejects_reused_table_names():
     with pytest.raises(ValueError):
         pipeline.LayerTables("a.raw", "a.raw", "a.summary")
+
+
+def test_refuses_table_storing_static_overwrite(spark, raw):
+    db = new_database(spark, "static_table")
+    t = f"{db}.raw"
+    raw.write.option("partitionOverwriteMode", "static").partitionBy("anomes").saveAsTable(t)
+    with pytest.raises(ValueError):
+        replace_months(raw.where(F.col("id") == 3), t)
+    assert spark.table(t).count() == 12
+
+
+def test_table_without_stored_mode_keeps_other_months(spark, raw):
+    db = new_database(spark, "plain_table")
+    t = f"{db}.raw"
+    raw.write.partitionBy("anomes").saveAsTable(t)
+    replace_months(raw.where(F.col("id") == 3), t)
+    assert spark.table(t).count() == 11
