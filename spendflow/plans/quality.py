@@ -74,16 +74,15 @@ def landing_file_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame
     """Announced against received line counts per file, and files never announced."""
     received = lines.groupBy("landing_file").agg(F.count(F.lit(1)).alias("lines"))
     listed = files.select("landing_file", "arrived_at", "declared_rows")
-    status = (F.when(F.col("arrived_at").isNull() & F.col("declared_rows").isNull()
-                     & ~F.col("_listed"), "unlisted")
+    got = F.coalesce(F.col("lines"), F.lit(0))
+    status = (F.when(~F.col("_listed"), "unlisted")
               .when(F.col("declared_rows").isNull(), "undeclared")
-              .when(F.col("declared_rows") == F.col("lines"), "ok")
+              .when(F.col("declared_rows") == got, "ok")
               .otherwise("mismatch"))
     marked = listed.withColumn("_listed", F.lit(True))
     joined = marked.join(received, "landing_file", "full").fillna({"_listed": False})
-    return joined.select(
-        "landing_file", "arrived_at", "declared_rows",
-        F.coalesce("lines", F.lit(0)).alias("lines"), status.alias("status"))
+    return joined.select("landing_file", "arrived_at", "declared_rows", got.alias("lines"),
+                         status.alias("status"))
 
 
 def landing_exact_duplicates(lines: DataFrame) -> DataFrame:

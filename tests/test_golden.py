@@ -201,3 +201,19 @@ def test_table_without_stored_mode_keeps_other_months(spark, raw):
     raw.write.partitionBy("anomes").saveAsTable(t)
     replace_months(raw.where(F.col("id") == 3), t)
     assert spark.table(t).count() == 11
+
+
+def test_file_reconciliation_statuses(spark):
+    from spendflow.plans.quality import landing_file_reconciliation
+
+    # Made-up manifest: a file announced with no lines, one without a count, one unlisted.
+    files = spark.createDataFrame(
+        [("a.csv", dt.datetime(2024, 1, 1), 0), ("b.csv", dt.datetime(2024, 1, 2), None),
+         ("c.csv", dt.datetime(2024, 1, 3), 5)],
+        "landing_file string, arrived_at timestamp, declared_rows bigint")
+    lines = spark.createDataFrame([("b.csv", 2), ("c.csv", 2), ("d.csv", 2)],
+                                  "landing_file string, line_no bigint")
+    got = {r.landing_file: (r.lines, r.status)
+           for r in landing_file_reconciliation(lines, files).collect()}
+    assert got == {"a.csv": (0, "ok"), "b.csv": (1, "undeclared"), "c.csv": (1, "mismatch"),
+                   "d.csv": (1, "unlisted")}
