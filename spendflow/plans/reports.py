@@ -150,7 +150,7 @@ def card_cumulative_spend(lines: DataFrame) -> DataFrame:
         Window.unboundedPreceding, Window.currentRow)
     return (_card_months(lines)
             .select("cc_num", "anomes", "amount",
-                    F.sum("amount").over(w).alias("running_amount"),
+                    F.sum("amount").over(w).cast("decimal(28,2)").alias("running_amount"),
                     F.sum("rows").over(w).alias("running_rows")))
 
 
