@@ -130,24 +130,48 @@ def _record(spark: SparkSession, progress_table: str, names: list[str]) -> None:
 
 def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
                       progress_table: str, now: Clock = None,
-                      stop_after: int | None = None) -> DataFrame:
+                      stop_after: int | None = None, catch_up: bool = False) -> DataFrame:
     """Load landing files one at a time in arrival order into the raw table.
 
     Each file is its own load and replaces the months it contains.  A file is
     recorded in ``progress_table`` once its write has committed, so a restart
     skips committed files and redoes one whose write was interrupted (a month
     rewrite is idempotent).  ``stop_after`` ends the run after that many files,
-    as a stop would.  Returns the raw table.
+    as a stop would.  With ``catch_up`` a backlog of pending files is loaded
+    in one job and one write that leaves exactly what the one-by-one loads
+    would, then all of them are recorded: one distributed job instead of one
+    per file when many files wait.  Returns the raw table.
     """
     spark = lines.sparkSession
-    for i, name in enumerate(pending_files(spark, files, progress_table)):
-        if stop_after is not None and i >= stop_after:
-            break
+    pending = pending_files(spark, files, progress_table)[:stop_after]
+    if catch_up and pending:
+        replace_months(_last_file_per_month(lines, files, pending, now), raw_table)
+        _record(spark, progress_table, pending)
+        return spark.table(raw_table)
+    for name in pending:
         ingest(lines.where(F.col("landing_file") == F.lit(name)), raw_table, now)
         _record(spark, progress_table, [name])
     return spark.table(raw_table)
 
 
+def _last_file_per_month(lines: DataFrame, files: DataFrame, names: list[str],
+                         now: Clock) -> DataFrame:
+    """Raw rows that loading ``names`` one by one, in arrival order, would leave.
+
+    Each month ends with the rows of the last of those files that holds it,
+    so one month-replacing write of these rows equals the per-file loads.
+    """
+    spark = lines.sparkSession
+    chosen = spark.createDataFrame([(n,) for n in names], "landing_file string")
+    arrived = files.select("landing_file", "arrived_at").join(chosen, "landing_file")
+    rows = raw_rows(lines, now, keep_line_keys=True).join(arrived, "landing_file")
+    final = rows.groupBy(F.col("anomes").alias("_month")).agg(
+        F.max(F.struct("arrived_at", "landing_file")).alias("_final"))
+    keep = rows.join(final, F.col("anomes").eqNullSafe(F.col("_month"))).where(
+        F.col("landing_file") == F.col("_final.landing_file"))
+    return keep.select(*RAW_COLUMNS)
+
+
 def run_by_arrival(lines: DataFrame, files: DataFrame, tables: LayerTables,
                    progress_table: str, mode: str = "any", age_rule: str = "days_365",
                    now: Clock = None, stop_after: int | None = None) -> DataFrame:

@@ -90,3 +90,16 @@ def test_layer_tables_must_differ():
 
     with pytest.raises(ValueError):
         pipeline.LayerTables("db.t", "db.u", "DB.T")
+
+
+def test_catch_up_equals_one_by_one(spark, odd):
+    lines, files = runs.landing_lines(spark, odd), runs.landing_files(spark, odd)
+    whole = runs.ingest_by_arrival(spark, odd)
+    tables = runs.start_tables(spark, odd, new_database(spark, "catch_up"), layers=("raw",))
+    progress = f"{tables.raw}_loaded_files"
+    pipeline.ingest_by_arrival(lines, files, tables.raw, progress, runs.SNAPSHOT_CLOCK,
+                               stop_after=7)
+    caught = pipeline.ingest_by_arrival(lines, files, tables.raw, progress, runs.SNAPSHOT_CLOCK,
+                                        catch_up=True)
+    assert_rows_equal(caught, whole)
+    assert spark.table(progress).count() == files.count()
