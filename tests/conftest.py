@@ -41,4 +41,4 @@ def small(data_root) -> str:
 @pytest.fixture(scope="session")
 def odd(data_root) -> str:
     """A small copy of the tables with NULLs, repeated rows and repeated keys."""
-    return str(data_root.parent / "odd") if not (data_root / "odd").exists() else str(data_root / "odd")
+    return str(data_root / "odd")
