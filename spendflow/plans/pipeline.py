@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.functions.validity import is_valid
 from spendflow.plans.layers import Clock, curated_rows, raw_rows, summary_for_rule, summary_rows
 from spendflow.schemas import (
     CURATED_PARTITION,
@@ -174,23 +175,65 @@ def _last_file_per_month(lines: DataFrame, files: DataFrame, names: list[str],
 
 def run_by_arrival(lines: DataFrame, files: DataFrame, tables: LayerTables,
                    progress_table: str, mode: str = "any", age_rule: str = "days_365",
-                   now: Clock = None, stop_after: int | None = None) -> DataFrame:
+                   now: Clock = None, stop_after: int | None = None,
+                   catch_up: bool = False) -> DataFrame:
     """The three-layer pipeline once per landing file, in arrival order.
 
     After each file the raw, curated and summary tables are written, then the
     file is recorded; a restart skips recorded files and redoes a partial one.
-    Returns the summary table.
+    With ``catch_up`` a backlog of pending files is applied in one pass that
+    leaves the same three tables as the file-by-file runs.  Returns the
+    summary table.
     """
     spark = lines.sparkSession
-    for i, name in enumerate(pending_files(spark, files, progress_table)):
-        if stop_after is not None and i >= stop_after:
-            break
+    pending = pending_files(spark, files, progress_table)[:stop_after]
+    if catch_up and pending:
+        _catch_up_layers(lines, pending, tables, mode, age_rule, now)
+        _record(spark, progress_table, pending)
+        return spark.table(tables.summary)
+    for name in pending:
         run_pipeline(lines.where(F.col("landing_file") == F.lit(name)), tables, mode,
                      age_rule, now)
         _record(spark, progress_table, [name])
     return spark.table(tables.summary)
 
 
+def _catch_up_layers(lines: DataFrame, names: list[str], tables: LayerTables, mode: str,
+                     age_rule: str, now: Clock) -> None:
+    """Leave the three tables as running the pipeline once per file of ``names`` would.
+
+    Per month, the raw table ends with the rows of the last file holding it.
+    The curated month ends as the curation of the latest raw version of that
+    month that had valid rows while it was current: a file's rows, or the
+    stored raw rows if they were still current after the first file; if no
+    version had valid rows the curated month is untouched.  The summary is
+    then rebuilt from the whole curated table, as the last file's run does.
+    """
+    spark = lines.sparkSession
+    ranks = spark.createDataFrame([(n, i) for i, n in enumerate(names, 1)],
+                                  "landing_file string, _rank int")
+    batch = raw_rows(lines, now, keep_line_keys=True).join(ranks, "landing_file")
+    valid = F.coalesce(is_valid(mode), F.lit(False))
+    versions = batch.groupBy("anomes", "_rank").agg(F.max(valid).alias("_ok")).groupBy(
+        F.col("anomes").alias("_m")).agg(
+        F.max("_rank").alias("_last"), F.min("_rank").alias("_first"),
+        F.max(F.when(F.col("_ok"), F.col("_rank"))).alias("_last_ok"))
+    month = F.col("anomes").eqNullSafe(F.col("_m"))
+    stored_raw = spark.table(tables.raw)
+    from_files = (batch.join(versions, month)
+                  .where(F.col("_rank") == F.col("_last_ok")).select(*RAW_COLUMNS))
+    stored_current = (stored_raw.join(versions, month, "left")
+                      .where(F.col("_m").isNull() | (F.col("_first") > 1))
+                      .where(F.col("_last_ok").isNull()).select(*RAW_COLUMNS))
+    curated = curated_rows(from_files.unionByName(stored_current), mode, now).checkpoint(
+        eager=True)
+    final_raw = (batch.join(versions, month).where(F.col("_rank") == F.col("_last"))
+                 .select(*RAW_COLUMNS))
+    replace_months(final_raw, tables.raw)
+    replace_months(curated, tables.curated)
+    summarize(spark, tables.curated, tables.summary, age_rule, now)
+
+
 # --- one current row per transaction number ------------------------------------
 
 def _arrival_order(lines: DataFrame, files: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Stored-table runs: per-owner settings, arrival order with restarts, table isolation."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from spendflow.plans import pipeline, runs
@@ -103,3 +104,18 @@ def test_catch_up_equals_one_by_one(spark, odd):
                                         catch_up=True)
     assert_rows_equal(caught, whole)
     assert spark.table(progress).count() == files.count()
+
+
+@pytest.mark.parametrize("mode", ["any", "all"])
+def test_pipeline_catch_up_equals_file_by_file(spark, odd, mode):
+    lines, files = runs.landing_lines(spark, odd), runs.landing_files(spark, odd)
+    got = []
+    for catch_up, stops in ((False, [None]), (True, [6, None])):
+        tables = runs.start_tables(spark, odd, new_database(spark, "arrival_catch_up"))
+        progress = f"{tables.summary}_loaded_files"
+        for stop in stops:
+            pipeline.run_by_arrival(lines, files, tables, progress, mode, "days_365",
+                                    runs.SNAPSHOT_CLOCK, stop_after=stop, catch_up=catch_up)
+        got.append([spark.table(t) for t in (tables.raw, tables.curated, tables.summary)])
+    for a, b in zip(*got):
+        assert_rows_equal(a, b)
