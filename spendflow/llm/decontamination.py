@@ -16,7 +16,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.llm.text import stored, words
+from spendflow.llm.text import words
+from spendflow.session import stored
 
 WINDOW_WORDS = 10
 #: Marks the end of a document among its shingles.

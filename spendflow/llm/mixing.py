@@ -17,7 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from spendflow.llm.text import stored, tokens
+from spendflow.llm.text import tokens
+from spendflow.session import stored
 
 SOURCE_WEIGHTS = (5, 2, 1)
 MAX_REPEATS = 3

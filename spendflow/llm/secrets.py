@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.llm.text import stored
+from spendflow.session import stored
 
 #: Kind, pattern, the group that holds the value (0: the whole match) and its least length.
 #: Order matters: spans that start together are listed in this order.

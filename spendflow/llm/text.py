@@ -1,12 +1,10 @@
-"""Words of a text, and tables that cut lineage."""
+"""Words of a text, as built-in expressions."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from spendflow.session import scratch_path
-
 #: White space that separates words: tab, line feed, vertical tab, form feed, carriage return, space.
 SPACES = "\t\n\x0b\x0c\r "
 #: ASCII characters that end a word when only letters and digits count.
@@ -28,14 +26,3 @@ def tokens(text: Column) -> Column:
 def words(text: Column) -> Column:
     """Runs of letters, digits and non-ASCII characters with A-Z lower-cased; NULL has none."""
     return _split(text, PUNCTUATION + UPPER, " " * len(PUNCTUATION) + LOWER)
-
-
-def stored(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once as Parquet below the shared checkpoint folder and read it from there.
-
-    What follows neither recomputes it nor depends on the executors that made
-    it, and Spark knows its size when it chooses joins.
-    """
-    path = scratch_path(df.sparkSession, f"llm-{name}")
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
