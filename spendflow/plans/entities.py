@@ -1,10 +1,7 @@
 """Cardholder entities: cards linked through a shared holder name and birth date.
 
-Connected components over the bipartite graph of cards and holder keys, by
-iterated minimum-label propagation.  Every round is two joins and two
-partial (map-side) minimum aggregates; the labels are checkpointed to the
-cluster's checkpoint folder each round, so lineage stays short and a lost
-executor recomputes at most one round.
+Connected components over the cards, each linked to the smallest card with the
+same holder key.
 """
 
 from __future__ import annotations
@@ -12,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from spendflow.operators.components import connected_components
 from spendflow.plans.layers import clean_landing
 from spendflow.plans.runs import landing_lines
-from spendflow.session import checkpoint_root, use_utc
+from spendflow.session import stored, use_utc
 
 
 def holder_edges(lines: DataFrame) -> DataFrame:
@@ -26,27 +24,17 @@ def holder_edges(lines: DataFrame) -> DataFrame:
     return rows.select(F.col("cc_num").alias("card"), key.alias("key")).distinct()
 
 
-def connected_labels(edges: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """Label every node of ``edges`` (``card``, ``key``) with the smallest card of its component.
+def connected_labels(edges: DataFrame) -> DataFrame:
+    """Label every card of ``edges`` (``card``, ``key``) with the smallest card of its component.
 
-    Rows with a NULL key are cards without links.  Returns (card, label).
+    Cards of one key are linked through the smallest of them.  Rows with a NULL
+    key are cards without links.  Returns (card, label).
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
-    links = edges.where(F.col("key").isNotNull()).checkpoint(eager=True)
-    labels = edges.select("card").distinct().withColumn("label", F.col("card"))
-    labels = labels.checkpoint(eager=True)
-    for _ in range(max_rounds):
-        per_key = links.join(labels, "card").groupBy("key").agg(F.min("label").alias("kl"))
-        per_card = links.join(per_key, "key").groupBy("card").agg(F.min("kl").alias("new"))
-        updated = (labels.join(per_card, "card", "left")
-                   .select("card", F.least("label", F.coalesce("new", "label")).alias("label"),
-                           (F.col("new") < F.col("label")).alias("moved"))
-                   .checkpoint(eager=True))
-        labels = updated.select("card", "label")
-        if updated.where(F.col("moved")).isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    edges = stored(edges, "holder-edges")
+    hubs = edges.where(F.col("key").isNotNull()).groupBy("key").agg(F.min("card").alias("b"))
+    found = connected_components(edges.join(hubs, "key").select(F.col("card").alias("a"), "b"))
+    return (edges.select("card").distinct().join(found, F.col("card") == F.col("node"), "left")
+            .select("card", F.coalesce("component", "card").alias("label")))
 
 
 def cardholder_entities(lines: DataFrame) -> DataFrame:
