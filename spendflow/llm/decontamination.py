@@ -118,6 +118,12 @@ def overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
                     F.coalesce("items", F.array().cast("array<string>")).alias("items")))
 
 
+def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without any benchmark passage, columns unchanged."""
+    hit = overlaps(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
+    return documents.join(hit, "doc_id", "left_anti")
+
+
 def run_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Benchmark overlap of every document, with a digest of the items found."""
     found = overlaps(spark.read.parquet(f"{tables_dir}/documents.parquet"),
