@@ -107,7 +107,7 @@ def overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
     hits = F.expr("filter(hits, h -> size(h.starts) > 0)")
     positions = F.expr("""size(array_distinct(flatten(transform(hits, h ->
         flatten(transform(h.starts, s -> sequence(s, s + h.width - 1)))))))""")
-    hit = (documents.select("doc_id", "text").join(candidates, "doc_id")
+    hit = (documents.select("doc_id", "text").hint("merge").join(candidates, "doc_id")
            .select("doc_id", "candidates", words(F.col("text")).alias("w"))
            .select("doc_id", compared.alias("hits")).withColumn("hits", hits)
            .select("doc_id", positions.cast("long").alias("n_hit"),

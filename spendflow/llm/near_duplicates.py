@@ -219,7 +219,7 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     distinct = firsts.where("doc_id = first and n_shingles > 0").select("doc_id").distinct()
     sets = sketched.join(distinct, "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
     clusters = connected_components(probable_links(sets))
-    texts = (documents.select("doc_id", "text").join(clusters, F.col("doc_id") == F.col("node"))
+    texts = (documents.select("doc_id", "text").hint("merge").join(clusters, F.col("doc_id") == F.col("node"))
              .select(F.col("doc_id").alias("id"), F.col("component").alias("cluster"), "text"))
     groups = connected_components(exact_links(texts))
     return (firsts.join(groups, F.col("first") == F.col("node"), "left")
