@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from spendflow.session import stored
+
 #: Labelled documents that a model is fitted on, at most.
 MAX_LABELLED = 20_000
 
@@ -25,5 +27,7 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str,
               .select("doc_id", F.col(label).cast("int").alias("label"),
                       F.xxhash64(F.lit("sample"), "doc_id").alias("_order"))
               .orderBy("_order", "label").limit(limit))
-    return (documents.select("doc_id", "text").join(chosen, "doc_id")
+    # The broadcast side has at most ``limit`` rows of three numbers, so no text is shuffled.
+    rows = (documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .select("text", "label", F.pmod("_order", F.lit(4)).cast("int").alias("fold")))
+    return stored(rows, "labelled")
