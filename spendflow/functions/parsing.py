@@ -1,10 +1,9 @@
-"""Typing of landing field text, as Spark's CSV reader types it.
+"""Typing of landing field text.
 
 The landing feed can arrive either as CSV files or as a table of field texts
-(one row per CSV line, every field a string).  These expressions give the
-field texts exactly the values that ``spark.read.csv`` with the landing schema
-and default options gives: a field that is not a literal of its type becomes
-NULL and the line is kept.  They are plain Catalyst expressions, so typing
+(one row per CSV line, every field a string).  Both are typed by these
+expressions: a field that is not a literal of its type becomes NULL and the
+line is kept.  They are plain Catalyst expressions, so typing
 runs inside whole-stage code generation with no Python in the loop.
 
 Rules, per target type:
@@ -16,8 +15,9 @@ Rules, per target type:
   rounded half away from zero to the scale and is NULL when it needs more
   precision than the type has; padding gives NULL;
 * timestamps: ``yyyy-MM-dd HH:mm:ss``, a bare date (midnight), or ISO text with
-  an offset (converted to the session zone);
-* dates: ``yyyy-M-d``.
+  an offset (converted to the session zone); a time without a full date is NULL,
+  as it would otherwise be read as today's;
+* dates: ``yyyy-M-d``, with nothing after it.
 """
 
 from __future__ import annotations
@@ -39,6 +39,10 @@ INTEGER_TEXT = r"^[+-]?[0-9]+$"
 # Decimal literal as java.math.BigDecimal reads it, after commas are removed.
 DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A full date, alone or followed by a time of day.
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:.*)?$"
+
 
 def present(text: Column) -> Column:
     """The text, or NULL when it is NULL or empty (an empty CSV field)."""
@@ -67,7 +71,8 @@ def parse_field(text: Column, data_type: DataType) -> Column:
     if isinstance(data_type, DecimalType):
         return parse_decimal(text, data_type)
     if isinstance(data_type, (TimestampType, DateType)):
-        return text.try_cast(data_type)
+        literal = DATE_TEXT if isinstance(data_type, DateType) else TIMESTAMP_TEXT
+        return F.when(text.rlike(literal), text.try_cast(data_type))
     raise TypeError(f"no landing typing rule for {data_type.simpleString()}")
 
 

@@ -120,8 +120,8 @@ def summary_rows_by_load(curated: DataFrame, now: Clock = None,
 
 
 def stored_summary(rows: DataFrame) -> DataFrame:
-    """Summary rows with the stored column types (the variant's wide sum narrowed)."""
-    return rows.withColumn("soma_valor_transacoes", F.col("soma_valor_transacoes").cast(MONEY))
+    """Summary rows with the stored column types (the variant's wide sum narrowed, NULL beyond its range)."""
+    return rows.withColumn("soma_valor_transacoes", F.col("soma_valor_transacoes").try_cast(MONEY))
 
 
 SUMMARY_VARIANTS = {"days_365": summary_rows, "calendar_year": summary_rows_by_load}

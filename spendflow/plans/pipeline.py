@@ -24,7 +24,9 @@ from spendflow.schemas import (
     SUMMARY_PARTITION,
     SUMMARY_SCHEMA,
 )
+from spendflow.session import stored
 from spendflow.sources.tables import (
+    drop_months,
     create_table,
     replace_months,
     replace_table,
@@ -229,8 +231,9 @@ def _catch_up_layers(lines: DataFrame, names: list[str], tables: LayerTables, mo
         eager=True)
     final_raw = (batch.join(versions, month).where(F.col("_rank") == F.col("_last"))
                  .select(*RAW_COLUMNS))
-    replace_months(final_raw, tables.raw)
+    # Curated first: it derives from the stored raw rows, which a rerun after a stop must still find.
     replace_months(curated, tables.curated)
+    replace_months(final_raw, tables.raw)
     summarize(spark, tables.curated, tables.summary, age_rule, now)
 
 
@@ -265,22 +268,29 @@ def upsert_by_trans_num(lines: DataFrame, files: DataFrame, raw_table: str,
     """Merge a landing batch into the raw table keyed by trans_num.
 
     The latest version of each incoming trans_num replaces every stored row
-    with that trans_num, or is added; lines without a trans_num are added;
-    stored rows with no incoming trans_num stay, repeats included.  Only the
-    months that gain or lose rows are rewritten.  Returns the raw table.
+    with that trans_num, whatever its month, or is added; stored rows with no
+    incoming trans_num stay, repeats included.  Lines without a trans_num are
+    added once: those that an earlier run with the same clock added are
+    replaced.  Only the months that gain or lose rows are read and rewritten; a
+    month left without rows is dropped.  Returns the raw table.
     """
     spark = lines.sparkSession
-    stored = spark.table(raw_table)
-    latest = latest_versions(lines, files, now).select(*RAW_COLUMNS)
+    stored_rows = spark.table(raw_table)
     no_key = raw_rows(lines, now).where(F.col("trans_num").isNull())
-    incoming = latest.unionByName(no_key)
-    keys = latest.select("trans_num")
-    replaced_months = stored.join(keys, "trans_num", "left_semi").select(RAW_PARTITION)
-    touched = (incoming.select(RAW_PARTITION).unionByName(replaced_months).distinct()
-               .withColumnRenamed(RAW_PARTITION, "touched_month"))
-    kept = (stored.join(keys, "trans_num", "left_anti")
-            .join(touched, F.col(RAW_PARTITION).eqNullSafe(F.col("touched_month")), "left_semi"))
-    new_rows = kept.select(*RAW_COLUMNS).unionByName(incoming).checkpoint(eager=True)
+    incoming = stored(latest_versions(lines, files, now).select(*RAW_COLUMNS).unionByName(no_key), "upsert")
+    keys = incoming.where(F.col("trans_num").isNotNull()).select("trans_num")
+    stamp = incoming.select(F.max("dt_carga").alias("_stamp"))
+    added_before = F.col("trans_num").isNull() & (F.col("dt_carga") == F.col("_stamp"))
+    leaving = (stored_rows.join(keys, "trans_num", "left_semi").select(RAW_PARTITION)
+               .unionByName(stored_rows.join(F.broadcast(stamp), added_before, "left_semi").select(RAW_PARTITION)))
+    # One row per month: the partitions to read.
+    touched = [r[0] for r in incoming.select(RAW_PARTITION).unionByName(leaving).distinct().collect()]
+    month = F.col(RAW_PARTITION)
+    in_touched = month.isin([m for m in touched if m is not None])
+    kept = (stored_rows.where(in_touched | month.isNull() if None in touched else in_touched)
+            .join(keys, "trans_num", "left_anti").join(F.broadcast(stamp), added_before, "left_anti"))
+    new_rows = stored(kept.select(*RAW_COLUMNS).unionByName(incoming), "upsert")
     replace_months(new_rows, raw_table)
+    filled = {r[0] for r in new_rows.select(RAW_PARTITION).distinct().collect()}
+    drop_months(spark, raw_table, set(touched) - filled)
     return spark.table(raw_table)
-

@@ -10,6 +10,7 @@ use one fixed clock so their results are reproducible.
 
 from __future__ import annotations
 
+import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,14 +136,16 @@ def owner_runs(spark: SparkSession, tables_dir: str, max_parallel: int = 4) -> D
     """
     use_utc(spark)
     checkpoint_root(spark)
-    settings = read_snapshot(spark, tables_dir, "owner_settings").orderBy("owner").collect()
+    # As seconds, since collected timestamps are shown in the zone of the driver's machine.
+    settings = (read_snapshot(spark, tables_dir, "owner_settings")
+                .withColumn("run_seconds", F.unix_seconds("run_at")).orderBy("owner").collect())
     lines = landing_lines(spark, tables_dir)
 
     def run_owner(s) -> DataFrame:
         database = new_database(spark, "owner_runs")
         tables = start_tables(spark, tables_dir, database,
                               (s.raw_table, s.curated_table, s.summary_table))
-        clock = s.run_at.replace(microsecond=0)
+        clock = dt.datetime.fromtimestamp(s.run_seconds, dt.timezone.utc)
         summary = pipeline.run_pipeline(lines, tables, s.filter_mode, s.age_rule, clock)
         return summary.select(F.lit(s.owner).alias("owner"), "*")
 

@@ -24,11 +24,13 @@ def card_features(lines: DataFrame) -> DataFrame:
     per = rows.groupBy("cc_num").agg(
         F.count(F.lit(1)).alias("rows"), F.sum(amt).alias("amount"),
         F.countDistinct("anomes").alias("months_active"), F.sum(spend).alias("_spend"),
-        *shares,
-        F.max_by("category", F.col("amt")).alias("top_category"))
+        *shares)
     total = F.when(F.col("_spend") > 0, F.col("_spend")).otherwise(F.lit(1.0))
     return per.select(
-        "cc_num", "rows", "amount", "months_active", "top_category",
+        "cc_num", "rows", "amount", "months_active",
+        F.when(F.col("_spend") > 0, F.array_max(F.array(*[
+            F.struct(F.col(f"s_{c}").alias("spend"), F.lit(c).alias("name")) for c in CATEGORIES]))["name"])
+        .alias("top_category"),
         (F.col("amount") / F.col("rows")).alias("avg_amount"),
         *[(F.col(f"s_{c}") / total).alias(f"share_{c}") for c in CATEGORIES])
 

@@ -1,15 +1,14 @@
 """The landing feed: CSV files, or a table of their field texts.
 
-Both forms give the same typed rows: :func:`read_landing_csv` lets Spark's CSV
-reader type the fields, :func:`type_landing` applies the same rules to field
-texts that are already split (one row per CSV line).
+Both forms give the same typed rows: :func:`read_landing_csv` reads the fields as
+text, and :func:`type_landing` types the texts of either form by the same rules.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from spendflow.functions.parsing import is_bad, parse_field
 from spendflow.schemas import LANDING_FIELDS, LANDING_SCHEMA, LINE_KEYS
@@ -19,12 +18,11 @@ def read_landing_csv(spark: SparkSession, path: str | list[str], **options: str)
     """Read landing CSV files against the fixed 23-field schema.
 
     Fields bind by position; the header line is skipped, not matched.  A field
-    that does not parse becomes NULL and the row is kept (Spark's permissive
-    mode).  ``landing_file`` is the file each row came from.
+    that does not parse becomes NULL and the row is kept.  ``landing_file`` is the file each row came from.
     """
-    reader = spark.read.options(header="true", **options).schema(LANDING_SCHEMA)
-    df = reader.csv(path)
-    return df.select(F.col("_metadata.file_path").alias("landing_file"), *LANDING_FIELDS)
+    texts = StructType([StructField(name, StringType()) for name in LANDING_FIELDS])
+    df = spark.read.options(header="true", **options).schema(texts).csv(path)
+    return type_landing(df.select(F.col("_metadata.file_path").alias("landing_file"), *LANDING_FIELDS))
 
 
 def type_landing(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -9,6 +9,8 @@ concurrent writers to different tables cannot disturb each other.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -112,13 +114,26 @@ def replace_table(df: DataFrame, name: str) -> None:
     """Replace table ``name`` completely with ``df``, whatever the overwrite mode.
 
     The new rows are checkpointed first, so they no longer depend on the
-    table's files, then the table is truncated and the rows appended.  Later
-    month-level loads into the table still replace only their months.
+    table's files.  Their months are overwritten, then the other months dropped,
+    so a stop in between never leaves the table empty and a rerun completes it.
+    Later month-level loads into the table still replace only their months.
     """
     spark = df.sparkSession
     rows = conform(df, spark.table(name).schema).checkpoint(eager=True)
-    spark.sql(f"TRUNCATE TABLE {name}")
-    rows.write.insertInto(name, overwrite=False)
+    if _stored_mode(spark, name) == "static":  # such a table is replaced whole by one overwrite
+        rows.write.insertInto(name, overwrite=True)
+        return
+    replace_months(rows, name)
+    month = rows.columns[-1]
+    kept = {r[0] for r in rows.select(month).distinct().collect()}
+    drop_months(spark, name, {r[0] for r in spark.table(name).select(month).distinct().collect()} - kept)
+
+
+def drop_months(spark: SparkSession, name: str, months: Iterable[int | None]) -> None:
+    """Drop whole months (partitions) of a table; None is the NULL month."""
+    month = spark.table(name).columns[-1]
+    for value in months:
+        spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({month} = {'null' if value is None else value})")
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:
