@@ -29,12 +29,13 @@ from spendflow.sources.landing import type_landing
 Clock = dt.datetime | str | None
 
 
-def clean_landing(lines: DataFrame) -> DataFrame:
+def clean_landing(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Landing lines typed by position and with text trimmed, plus ``anomes``.
 
-    The line keys are carried along when ``lines`` has them.
+    Columns named by ``keep`` are carried along as they are; by default the line
+    keys, when ``lines`` has them.
     """
-    return with_month(trim_strings(type_landing(lines), only=LANDING_FIELDS))
+    return with_month(trim_strings(type_landing(lines, keep), only=LANDING_FIELDS))
 
 
 def raw_rows(lines: DataFrame, now: Clock = None, keep_line_keys: bool = False) -> DataFrame:

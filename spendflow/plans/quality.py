@@ -25,9 +25,14 @@ def _typed_amt() -> F.Column:
     return parse_field(F.col("amt"), MONEY)
 
 
-def _texts() -> F.Column:
-    """The 23 field texts of a line as one value: equal lines give equal values."""
-    return F.struct(*[F.col(c) for c in LANDING_FIELDS])
+def _content() -> F.Column:
+    """Digest of a line's 23 field texts: 32 bytes to shuffle instead of the texts.
+
+    Each text is preceded by its length and NULL has none, so borders between
+    fields and missing fields stay distinct.
+    """
+    return F.unhex(F.sha2(F.concat(*[
+        F.coalesce(F.concat(F.length(c), F.lit(":"), F.col(c)), F.lit("-")) for c in LANDING_FIELDS]), 256))
 
 
 def landing_field_profile(lines: DataFrame) -> DataFrame:
@@ -87,12 +92,12 @@ def landing_file_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame
 
 def landing_exact_duplicates(lines: DataFrame) -> DataFrame:
     """Groups of two or more lines whose 23 field texts are all equal."""
-    return (lines.groupBy(_texts().alias("t")).agg(
+    return (lines.select(*LINE_KEYS, "trans_num", "id", _content().alias("content")).groupBy("content").agg(
         F.count(F.lit(1)).alias("copies"),
         F.countDistinct("landing_file").alias("files"),
-        F.min(F.struct("landing_file", "line_no")).alias("first"))
+        F.min(F.struct("landing_file", "line_no", "trans_num", "id")).alias("first"))
         .where(F.col("copies") >= 2)
-        .select(F.col("t.trans_num").alias("trans_num"), F.col("t.id").alias("id"), "copies",
+        .select(F.col("first.trans_num").alias("trans_num"), F.col("first.id").alias("id"), "copies",
                 "files", F.col("first.landing_file").alias("first_file"),
                 F.col("first.line_no").alias("first_line")))
 
@@ -103,10 +108,10 @@ def trans_num_conflicts(lines: DataFrame, files: DataFrame) -> DataFrame:
     First the distinct versions per trans_num are counted in one grouped pass,
     then per trans_num; both are partial aggregates.
     """
-    with_amt = (lines.where(F.col("trans_num").isNotNull())
-                .withColumn("amt_typed", _typed_amt()))
+    with_amt = lines.where(F.col("trans_num").isNotNull()).select(
+        "trans_num", "landing_file", _typed_amt().alias("amt_typed"), _content().alias("content"))
     arrived = with_amt.join(files.select("landing_file", "arrived_at"), "landing_file", "left")
-    versions = arrived.groupBy("trans_num", _texts().alias("t")).agg(
+    versions = arrived.groupBy("trans_num", "content").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("amt_typed").alias("lo"), F.max("amt_typed").alias("hi"),
         F.max(F.struct("arrived_at", "landing_file")).alias("late_key"))
@@ -152,12 +157,12 @@ def card_identity_conflicts(lines: DataFrame) -> DataFrame:
 def duplicate_spend_inflation(lines: DataFrame) -> DataFrame:
     """Extra curated rows and spend per month caused by exactly repeated lines."""
     rows = lines.select(
-        _texts().alias("t"), _typed_amt().alias("a"),
+        _content().alias("content"), _typed_amt().alias("a"),
         F.trim(present(F.col("cc_num"))).alias("card"),
         month_key(parse_field(F.col("trans_date_trans_time"),
                               LANDING_SCHEMA["trans_date_trans_time"].dataType)).alias("m"))
     kept = rows.where(is_valid("any", "a", "card"))
-    groups = kept.groupBy("t").agg(
+    groups = kept.groupBy("content").agg(
         F.count(F.lit(1)).alias("n"), F.first("a").alias("amt"),
         F.first("m").alias("anomes"))
     extra = groups.groupBy("anomes").agg(

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendflow.plans import pipeline
+from spendflow.plans import exports, maintenance, pipeline
 from spendflow.plans.layers import raw_rows
 from spendflow.plans.oracle_sql import (
     AS_OF,
@@ -159,6 +159,65 @@ def owner_runs(spark: SparkSession, tables_dir: str, max_parallel: int = 4) -> D
     return out
 
 
+def owner_summary_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each owner's monthly totals next to those of the standard run.
+
+    One row per owner and month that either summary holds, with the owner's rows,
+    transactions and amount and their difference to the standard run.
+    """
+    month = F.col("ano_mes_transacoes").alias("month")
+    totals = [F.count(F.lit(1)).alias("summary_rows"), F.sum("qtd_transacoes").alias("transactions"),
+              F.sum("soma_valor_transacoes").cast("decimal(28,2)").alias("amount")]
+    own = owner_runs(spark, tables_dir).groupBy("owner", month).agg(*totals)
+    standard = end_to_end_run(spark, tables_dir).groupBy(month).agg(*totals)
+    settings = read_snapshot(spark, tables_dir, "owner_settings").select("owner", "filter_mode", "age_rule")
+    # A handful of owners, each of which is compared with every standard month.
+    owners = F.array(*[F.lit(r.owner) for r in settings.select("owner").collect()])
+    names = ["summary_rows", "transactions", "amount"]
+    both = own.select("owner", "month", F.struct(*names).alias("own"), F.lit(None).alias("std")).unionByName(
+        standard.select(F.explode(owners).alias("owner"), "month", F.lit(None).alias("own"),
+                        F.struct(*names).alias("std")))
+    joined = both.groupBy("owner", "month").agg(F.max("own").alias("own"), F.max("std").alias("std"))
+
+    def value(side: str, name: str) -> F.Column:
+        return F.coalesce(F.col(f"{side}.{name}"), F.lit(0))
+
+    changes = [(value("own", n) - value("std", n)).cast("decimal(28,2)" if n == "amount" else "bigint")
+               .alias(f"{n}_change") for n in names]
+    return joined.join(settings, "owner").select(
+        "owner", "month", "filter_mode", "age_rule", value("own", "summary_rows").alias("summary_rows"),
+        value("own", "transactions").alias("transactions"), F.col("own.amount").alias("amount"), *changes)
+
+
+def month_backfill(spark: SparkSession, tables_dir: str,
+                   months: tuple[int, ...] = (202307, 202309, 202312)) -> DataFrame:
+    """Chosen months rebuilt in all three tables from the landing lines; returns the summary."""
+    tables = _fresh(spark, tables_dir, "month_backfill")
+    return maintenance.backfill_months(landing_lines(spark, tables_dir), tables, months, "any",
+                                       "days_365", SNAPSHOT_CLOCK)
+
+
+def card_erasure(spark: SparkSession, tables_dir: str,
+                 cards: tuple[str, ...] = ("8800417355120096",)) -> DataFrame:
+    """Cards erased from the stored raw, curated and summary tables; returns the report."""
+    return maintenance.erase_cards(spark, _fresh(spark, tables_dir, "card_erasure"), cards)
+
+
+def summary_change_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What loading all landing lines would change in the summary table, without loading them."""
+    use_utc(spark)
+    raw, curated, summary = (read_snapshot(spark, tables_dir, n)
+                             for n in ("raw_tx_existing", "curated_tx_existing", "summary_existing"))
+    return maintenance.preview_summary_changes(landing_lines(spark, tables_dir), raw, curated, summary,
+                                               "any", "days_365", SNAPSHOT_CLOCK)
+
+
+def pseudonymized_export(spark: SparkSession, tables_dir: str, secret: str = "demonstration") -> DataFrame:
+    """The stored curated transactions for analysts, under a demonstration secret."""
+    use_utc(spark)
+    return exports.pseudonymized(read_snapshot(spark, tables_dir, "curated_tx_existing"), secret)
+
+
 def summary_full_replace(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild the summary from the curated table and replace the summary whole."""
     tables = _fresh(spark, tables_dir, "summary_full_replace", ("curated", "summary"))
@@ -308,3 +367,33 @@ INGEST_BY_ARRIVAL_SQL = _ARRIVAL_RAW
 
 # Typed, trimmed, stamped and month keyed landing lines (one raw load batch).
 RAW_BATCH_SQL = _BATCH
+_CHOSEN = "(202307, 202309, 202312)"
+_BACKFILL_RAW = replace_months_sql(_RAW_STORED, f"SELECT * FROM ({_BATCH}) WHERE anomes IN {_CHOSEN}", "anomes")
+_BACKFILL_CURATED = replace_months_sql(_CURATED_STORED, curated_sql(
+    f"SELECT * FROM ({_BACKFILL_RAW}) WHERE anomes IN {_CHOSEN}", "OR"), "anomes")
+# The summary after three months were rebuilt in every layer.
+MONTH_BACKFILL_SQL = replace_months_sql(_SUMMARY_STORED, summary_sql(
+    f"SELECT * FROM ({_BACKFILL_CURATED}) WHERE anomes IN {_CHOSEN}"), "ano_mes_transacoes")
+# Rows that erasing one card removes and leaves, per layer and month.
+CARD_ERASURE_SQL = " UNION ALL ".join(
+    f"SELECT '{layer}' AS layer, {month} AS month, count(*) FILTER (WHERE gone) AS rows_removed, count(*) "
+    f"FILTER (WHERE NOT gone) AS rows_left, CAST(sum({amount}) FILTER (WHERE NOT gone) AS DECIMAL(28,2)) AS "
+    f"amount_left FROM (SELECT *, coalesce(trim({card}, ' ') = '8800417355120096', false) AS gone FROM {table}) "
+    f"GROUP BY {month}"
+    for layer, table, month, card, amount in (
+        ("raw", "raw_tx_existing", "anomes", "cc_num", "amt"),
+        ("curated", "curated_tx_existing", "anomes", "cc_num", "amt"),
+        ("summary", "summary_existing", "ano_mes_transacoes", "numero_cartao_credito_cliente",
+         "soma_valor_transacoes")))
+# Cards' months whose totals differ between the stored summary and the one a full load leaves.
+SUMMARY_CHANGE_PREVIEW_SQL = (
+    "WITH " + ", ".join(
+        f"{side} AS (SELECT numero_cartao_credito_cliente AS card, ano_mes_transacoes AS month, "
+        f"CAST(sum(qtd_transacoes) AS BIGINT) AS t, CAST(sum(soma_valor_transacoes) AS DECIMAL(28,2)) AS a, "
+        f"true AS here FROM ({table}) GROUP BY ALL)"
+        for side, table in (("o", _SUMMARY_STORED), ("n", END_TO_END_RUN_SQL)))
+    + " SELECT CASE WHEN o.here THEN o.card ELSE n.card END AS card, CASE WHEN o.here THEN o.month ELSE "
+      "n.month END AS month, CASE WHEN o.here IS NULL THEN 'added' WHEN n.here IS NULL THEN 'removed' ELSE "
+      "'changed' END AS change, o.t AS old_transactions, n.t AS new_transactions, o.a AS old_amount, n.a AS "
+      "new_amount FROM o FULL JOIN n ON o.card IS NOT DISTINCT FROM n.card AND o.month IS NOT DISTINCT FROM "
+      "n.month WHERE o.here IS NULL OR n.here IS NULL OR o.t <> n.t OR o.a IS DISTINCT FROM n.a")
