@@ -25,6 +25,7 @@ from spendflow.schemas import (
     SUMMARY_SCHEMA,
 )
 from spendflow.session import stored
+from spendflow.sources.landing import bad_fields
 from spendflow.sources.tables import (
     drop_months,
     create_table,
@@ -58,8 +59,24 @@ def create_layer_tables(spark: SparkSession, tables: LayerTables) -> None:
     create_table(spark, tables.summary, SUMMARY_SCHEMA, SUMMARY_PARTITION)
 
 
-def ingest(lines: DataFrame, raw_table: str, now: Clock = None) -> None:
-    """Raw load: type, trim and stamp a landing batch; replace its months."""
+def quarantine(lines: DataFrame, table: str) -> None:
+    """Store the field values that do not type in ``table``, created if missing.
+
+    The table is partitioned by landing file and a file's values replace those
+    of an earlier load of it, so loading a file again repeats nothing.
+    """
+    errors = bad_fields(lines).select("line_no", "field", "raw_value", "landing_file")
+    create_table(lines.sparkSession, table, errors.schema, "landing_file")
+    replace_months(errors, table, balance_by="landing_file")
+
+
+def ingest(lines: DataFrame, raw_table: str, now: Clock = None, quarantine_table: str | None = None) -> None:
+    """Raw load: type, trim and stamp a landing batch; replace its months.
+
+    With ``quarantine_table``, values that the load turns into NULL are kept there.
+    """
+    if quarantine_table is not None:
+        quarantine(lines, quarantine_table)
     replace_months(raw_rows(lines, now), raw_table)
 
 

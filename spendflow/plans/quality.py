@@ -15,7 +15,8 @@ from spendflow.functions.stamps import month_key
 from spendflow.functions.validity import is_valid
 from spendflow.plans.layers import clean_landing
 from spendflow.plans.oracle_sql import CLEAN_LANDING_SQL, LANDING_SCAN_SQL
-from spendflow.plans.runs import landing_files, landing_lines, read_snapshot
+from spendflow.plans.pipeline import ingest
+from spendflow.plans.runs import SNAPSHOT_CLOCK, landing_files, landing_lines, read_snapshot, start_tables
 from spendflow.schemas import LANDING_FIELDS, LANDING_SCHEMA, LINE_KEYS, MONEY
 from spendflow.session import new_database, use_utc
 from spendflow.sources.landing import bad_fields
@@ -65,16 +66,6 @@ def landing_parse_errors(lines: DataFrame) -> DataFrame:
     return bad_fields(lines)
 
 
-def quarantine(lines: DataFrame, table: str) -> DataFrame:
-    """Write the failing field values to a quarantine table beside the raw load."""
-    spark = lines.sparkSession
-    errors = bad_fields(lines)
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (landing_file string, line_no bigint, "
-              "field string, raw_value string) USING parquet")
-    errors.write.insertInto(table)
-    return spark.table(table)
-
-
 def landing_file_reconciliation(lines: DataFrame, files: DataFrame) -> DataFrame:
     """Announced against received line counts per file, and files never announced."""
     received = lines.groupBy("landing_file").agg(F.count(F.lit(1)).alias("lines"))
@@ -227,10 +218,11 @@ def run_landing_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def run_landing_parse_errors(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The quarantine table of one load of the landing lines."""
-    use_utc(spark)
-    database = new_database(spark, "landing_parse_errors")
-    return quarantine(landing_lines(spark, tables_dir), f"{database}.quarantine")
+    """The quarantine table that one raw load of the landing lines leaves."""
+    tables = start_tables(spark, tables_dir, new_database(spark, "landing_parse_errors"), layers=("raw",))
+    table = f"{tables.raw}_quarantine"
+    ingest(landing_lines(spark, tables_dir), tables.raw, SNAPSHOT_CLOCK, table)
+    return spark.table(table).select(*LINE_KEYS, "field", "raw_value")
 
 
 def run_landing_file_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:

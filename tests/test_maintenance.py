@@ -6,7 +6,7 @@ import hmac
 import pytest
 from pyspark.sql import functions as F
 
-from spendflow.plans import behaviour, exports, maintenance, runs
+from spendflow.plans import behaviour, exports, maintenance, pipeline, quality, runs
 from spendflow.session import new_database
 from tests.oracle import assert_rows_equal, assert_same_rows
 
@@ -70,3 +70,12 @@ def test_owners_with_the_standard_rules_do_not_drift(spark, small):
     standard = [r for r in drift if (r.filter_mode, r.age_rule) == ("any", "days_365")]
     assert standard and all(r.transactions_change == 0 and r.amount_change == 0 for r in standard)
     assert any(r.transactions_change < 0 for r in drift if r.filter_mode == "all")
+
+
+def test_loading_again_repeats_no_quarantined_value(spark, odd):
+    lines = runs.landing_lines(spark, odd)
+    tables = runs.start_tables(spark, odd, new_database(spark, "quarantine"), layers=("raw",))
+    errors = f"{tables.raw}_quarantine"
+    for _ in range(2):
+        pipeline.ingest(lines, tables.raw, runs.SNAPSHOT_CLOCK, errors)
+        assert_rows_equal(quality.landing_parse_errors(lines), spark.table(errors))
