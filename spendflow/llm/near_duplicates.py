@@ -8,8 +8,10 @@ near-duplicates among the sets that share a band.  Only the texts in a cluster
 are then brought together and compared in full, so every link is exact.
 
 No step lists the pairs of a group: each emits a spanning forest of its links.
-Groups beyond a fixed size are split into parts, and every two parts meet in
-one task.
+Groups beyond a fixed size are split into parts that are linked on their own,
+each with the group's first member in it.  What that connects needs no further
+comparison, so only the members that stay apart from the first one are then
+compared with every part.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.operators.components import connected_components
@@ -124,25 +126,50 @@ def forest(n: int, alike: Callable[[int, np.ndarray], np.ndarray]) -> list[tuple
     return links
 
 
-def in_parts(members: DataFrame, group: str, parts: Column) -> DataFrame:
-    """Add ``_one`` and ``_two``: a group of several parts is dealt so that any two parts meet.
+def links_in_groups(members: DataFrame, groups: DataFrame, group: str,
+                    link: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """(a, b): links that connect the alike members of every group, large groups in parts.
 
-    A group of one part stays whole.
+    ``members`` has ``id`` and the ``group`` column; ``groups`` has, per group,
+    ``hub`` (the id of one member) and ``parts`` (how many the group is split into).
+    ``link`` gets members with ``_one`` and ``_two`` and links those that agree on
+    them and on the group; it also fetches what it compares.
     """
-    own = F.pmod(F.xxhash64(F.lit("part"), "id"), F.col("_parts")).cast("int")
-    return (members.withColumn("_parts", F.greatest(parts.cast("int"), F.lit(1)))
-            .withColumn("_own", own)
-            .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-            .withColumns({"_one": F.least("_own", "_other"), "_two": F.greatest("_own", "_other")})
-            .drop("_own", "_other", "_parts"))
+    groups = stored(groups, "groups")
+    own = F.pmod(F.xxhash64(F.lit("part"), "id"), F.col("parts")).cast("int")
+    numbers = lambda n: F.sequence(F.lit(0), n - 1)
+    alone = members.join(groups, group).withColumn("_two", F.explode(
+        F.when(F.col("id") == F.col("hub"), numbers(F.col("parts"))).otherwise(F.array(own))))
+    links = stored(link(alone.withColumn("_one", F.lit(-1)).drop("hub", "parts")), "links-in-parts")
+    large = groups.where("parts > 1")
+    if large.isEmpty():
+        return links
+
+    reached = connected_components(links)
+    of = lambda name: reached.select(F.col("node").alias(name), F.col("component").alias(f"_{name}"))
+    with_hub = (F.col("id") == F.col("hub")) | F.coalesce(F.col("_id") == F.col("_hub"), F.lit(False))
+    marked = stored(members.join(large, group).join(of("id"), "id", "left").join(of("hub"), "hub", "left")
+                    .select("id", group, "parts", (~with_hub).alias("apart")), "members-apart")
+    rest = (marked.groupBy(group).agg(F.count_if("apart").alias("n"), F.count(F.lit(1)).alias("of"))
+            .where("n > 0").select(group, F.expr("n / of").alias("share")))
+    # A member that is apart goes to all parts, and every part to all portions of such members.
+    portions = F.ceil(F.col("share") * F.col("parts")).cast("int")
+    portion = F.pmod(F.xxhash64(F.lit("portion"), "id"), F.col("portions")).cast("int")
+    pair = lambda one, two: F.struct(one.alias("_one"), two.alias("_two"))
+    meet = F.array_union(
+        F.transform(numbers(F.col("portions")), lambda k: pair(k, own)),
+        F.when(F.col("apart"), F.transform(numbers(F.col("parts")), lambda k: pair(portion, k)))
+        .otherwise(F.array().cast("array<struct<_one:int,_two:int>>")))
+    dealt = (marked.join(rest, group).withColumn("portions", portions)
+             .select("id", group, F.explode(meet).alias("_m")).select("id", group, "_m.*"))
+    return links.unionByName(link(dealt)).distinct()
 
 
 def probable_links(sets: DataFrame) -> DataFrame:
     """(a, b): links that connect the sets (``id``, ``bands``, ``sketch``) whose sketches are close."""
     bands = sets.select("id", F.explode("bands").alias("band"))
-    shared = bands.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
-    members = (bands.join(shared, "band").join(sets.select("id", "sketch"), "id"))
-    dealt = in_parts(members, "band", F.ceil(F.col("n") / PART_SETS)).drop("n")
+    shared = (bands.groupBy("band").agg(F.count(F.lit(1)).alias("n"), F.min("id").alias("hub")).where("n > 1")
+              .select("band", "hub", F.ceil(F.col("n") / PART_SETS).cast("int").alias("parts")))
 
     def link(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rest = None
@@ -175,15 +202,17 @@ def probable_links(sets: DataFrame) -> DataFrame:
                              "b": np.concatenate([f[1] for f in found])}).drop_duplicates()
 
     kind = sets.schema["id"].dataType.simpleString()
-    return (dealt.repartition("band", "_one", "_two").sortWithinPartitions("band", "_one", "_two")
-            .mapInPandas(link, f"a {kind}, b {kind}").distinct())
+    return links_in_groups(bands, shared, "band", lambda dealt: (
+        dealt.join(sets.select("id", "sketch"), "id").repartition("band", "_one", "_two")
+        .sortWithinPartitions("band", "_one", "_two").mapInPandas(link, f"a {kind}, b {kind}").distinct()))
 
 
-def exact_links(texts: DataFrame) -> DataFrame:
-    """(a, b): links that connect the texts (``id``, ``cluster``, ``text``) similar enough in full."""
-    size = texts.groupBy("cluster").agg(F.count(F.lit(1)).alias("n"), F.sum(F.length("text")).alias("c"))
-    parts = F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("c") / PART_CHARACTERS))
-    dealt = in_parts(texts.join(size, "cluster"), "cluster", parts).drop("n", "c")
+def exact_links(documents: DataFrame, members: DataFrame) -> DataFrame:
+    """(a, b): links that connect the texts of a cluster (``members``: id, cluster) similar enough in full."""
+    texts = documents.select(F.col("doc_id").alias("id"), "text")
+    size = (texts.select("id", F.length("text").alias("c")).join(members, "id").groupBy("cluster")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum("c").alias("c"), F.min("id").alias("hub")))
+    parts = F.ceil(F.greatest(F.col("n") / PART_SETS, F.col("c") / PART_CHARACTERS, F.lit(1.0))).cast("int")
 
     def link(rows: pd.DataFrame) -> pd.DataFrame:
         ids, sets = rows["id"].to_numpy(), [set(shingle_set(t).tolist()) for t in rows["text"]]
@@ -200,7 +229,10 @@ def exact_links(texts: DataFrame) -> DataFrame:
         return pd.DataFrame({"a": ids[links[:, 0]], "b": ids[links[:, 1]]})
 
     kind = texts.schema["id"].dataType.simpleString()
-    return dealt.groupBy("cluster", "_one", "_two").applyInPandas(link, f"a {kind}, b {kind}")
+    groups = size.select("cluster", "hub", parts.alias("parts"))
+    return links_in_groups(members, groups, "cluster", lambda dealt: (
+        texts.hint("merge").join(dealt, "id").groupBy("cluster", "_one", "_two")
+        .applyInPandas(link, f"a {kind}, b {kind}")))
 
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
@@ -219,9 +251,8 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
     distinct = firsts.where("doc_id = first and n_shingles > 0").select("doc_id").distinct()
     sets = sketched.join(distinct, "doc_id", "left_semi").withColumnRenamed("doc_id", "id")
     clusters = connected_components(probable_links(sets))
-    texts = (documents.select("doc_id", "text").hint("merge").join(clusters, F.col("doc_id") == F.col("node"))
-             .select(F.col("doc_id").alias("id"), F.col("component").alias("cluster"), "text"))
-    groups = connected_components(exact_links(texts))
+    members = clusters.select(F.col("node").alias("id"), F.col("component").alias("cluster"))
+    groups = connected_components(exact_links(documents, members))
     return (firsts.join(groups, F.col("first") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id")))
 
