@@ -142,7 +142,7 @@ def pending_files(spark: SparkSession, files: DataFrame, progress_table: str) ->
     return [r.landing_file for r in rows]
 
 
-def _record(spark: SparkSession, progress_table: str, names: list[str]) -> None:
+def record_loaded(spark: SparkSession, progress_table: str, names: list[str]) -> None:
     rows = spark.createDataFrame([(n,) for n in names], "landing_file string")
     rows.select("landing_file", F.current_timestamp().alias("loaded_at")) \
         .write.insertInto(progress_table)
@@ -166,11 +166,11 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
     pending = pending_files(spark, files, progress_table)[:stop_after]
     if catch_up and pending:
         replace_months(_last_file_per_month(lines, files, pending, now), raw_table)
-        _record(spark, progress_table, pending)
+        record_loaded(spark, progress_table, pending)
         return spark.table(raw_table)
     for name in pending:
         ingest(lines.where(F.col("landing_file") == F.lit(name)), raw_table, now)
-        _record(spark, progress_table, [name])
+        record_loaded(spark, progress_table, [name])
     return spark.table(raw_table)
 
 
@@ -208,12 +208,12 @@ def run_by_arrival(lines: DataFrame, files: DataFrame, tables: LayerTables,
     pending = pending_files(spark, files, progress_table)[:stop_after]
     if catch_up and pending:
         _catch_up_layers(lines, pending, tables, mode, age_rule, now)
-        _record(spark, progress_table, pending)
+        record_loaded(spark, progress_table, pending)
         return spark.table(tables.summary)
     for name in pending:
         run_pipeline(lines.where(F.col("landing_file") == F.lit(name)), tables, mode,
                      age_rule, now)
-        _record(spark, progress_table, [name])
+        record_loaded(spark, progress_table, [name])
     return spark.table(tables.summary)
 
 

@@ -6,11 +6,13 @@ text, and :func:`type_landing` types the texts of either form by the same rules.
 
 from __future__ import annotations
 
+from urllib.parse import urlparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from spendflow.functions.parsing import is_bad, parse_field
+from spendflow.functions.parsing import is_bad, parse_field, present
 from spendflow.schemas import LANDING_FIELDS, LANDING_SCHEMA, LINE_KEYS
 
 
@@ -25,6 +27,26 @@ def read_landing_csv(spark: SparkSession, path: str | list[str], **options: str)
     return type_landing(df.select(F.col("_metadata.file_path").alias("landing_file"), *LANDING_FIELDS))
 
 
+def feed_files(spark: SparkSession, folder: str) -> dict[str, str]:
+    """Path of every CSV file below ``folder`` by its name there; no contents are read."""
+    listed = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(folder)
+    root = urlparse(folder).path.rstrip("/") + "/"
+    return {r.path.split(root, 1)[1]: r.path for r in listed.select("path").collect()}  # one row per file
+
+
+def read_feed_file(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """The lines of one landing CSV file: ``landing_file``, ``line_no`` and the 23 fields as text.
+
+    Quotes inside quoted fields are doubled, backslashes are plain text and a field
+    may hold line breaks, so one task reads a file from start to end.  The
+    header is line 1.  Empty fields are NULL.
+    """
+    texts = StructType([StructField(f, StringType()) for f in LANDING_FIELDS])
+    rows = spark.read.options(header="true", multiLine="true", escape='"').schema(texts).csv(path)
+    return rows.select(F.lit(name).alias("landing_file"), (F.monotonically_increasing_id() + 2).alias("line_no"),
+                       *[present(F.col(f)).alias(f) for f in LANDING_FIELDS])
+
+
 def type_landing(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Type landing field texts by position, with the CSV reader's rules.
 
