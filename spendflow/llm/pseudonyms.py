@@ -5,6 +5,7 @@ mail addresses and dates are found by form and validated.  A keyed Feistel
 network permutes the values of each format: a card number becomes another valid
 card number, a date another date.  Equal values get equal pseudonyms in every
 document and run, different ones stay different, and the key reverses them.
+Only a card number with a short number beside it can get another pseudonym.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ KINDS = {
     "phone": r"(?<![\w+])\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,4}(?!\d)"
              r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)",
+    # One or two digits before a slash begin a date, such as that of expiry.
+    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)(?:(?!/\d)|(?<![ -]\d)(?<![ -]\d\d))",
 }
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 #: No kind can occur without two digits, a digit and a dot, or an at sign.
@@ -165,14 +167,39 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str:
     return _characters(name, key, kind, back) + dot + top
 
 
+def card_place(text: str) -> tuple[int, int] | None:
+    """Where the longest valid card number between the separators of ``text`` starts and ends."""
+    cuts = [i for i, c in enumerate(text) if not c.isdigit()]
+    places = [(a, b) for a in [0, *(i + 1 for i in cuts)] for b in [*cuts, len(text)] if b - a >= 13]
+    for a, b in sorted(places, key=lambda p: (p[0] - p[1], p[0])):
+        if sum(c.isdigit() for c in text[a:b]) >= 13 and valid("card", text[a:b]):
+            return a, b
+    return None
+
+
 def rewrite(text: str | None, replace: Callable[[str, str], str]) -> tuple[str | None, int]:
-    """``text`` with every valid value replaced, and their number."""
+    """``text`` with every valid value replaced, and their number.
+
+    A card number may have a security code or another short number beside it.
+    If its pseudonym would form a longer valid number with that, the next one is
+    taken, so that the way back finds the same digits.
+    """
     if not text or not HINT.search(text):
         return text, 0
     found = 0
 
     def one(match: re.Match) -> str:
         nonlocal found
+        if match.lastgroup == "card":
+            place = card_place(match[0])
+            if place is None:
+                return match[0]
+            found += 1
+            before, card, after = match[0][:place[0]], match[0][slice(*place)], match[0][place[1]:]
+            card = replace("card", card)
+            while card_place(before + card + after) != place:
+                card = replace("card", card)
+            return before + card + after
         if not valid(match.lastgroup, match[0]):
             return match[0]
         found += 1

@@ -30,6 +30,17 @@ def test_pseudonyms_keep_the_format_and_can_be_reversed(kind, value):
     assert pseudonyms.pseudonym(kind, value, b"other") != new
 
 
+@pytest.mark.parametrize("before, after", [("", " 12/25"), ("", " 1/2027"), ("", " 12/25/2027"), ("", " 12 25 123"),
+                                           ("", "/123"), ("2 ", ""), *(("", f" {n}") for n in range(100, 140))])
+def test_card_numbers_beside_short_numbers(before, after):
+    key = b"k" * 16
+    for card in ("4111 1111 1111 1111", "4845168114407329"):
+        text = f"x {before}{card}{after}, y"
+        out, found = pseudonyms.rewrite(text, lambda k, v: pseudonyms.pseudonym(k, v, key))
+        assert found >= 1 and card not in out
+        assert pseudonyms.rewrite(out, lambda k, v: pseudonyms.pseudonym(k, v, key, back=True)) == (text, found)
+
+
 def test_the_network_is_a_permutation():
     for left, right in ((7, 11), (1, 10), (26, 3)):
         images = [pseudonyms.permute(i, left, right, b"k", "t") for i in range(left * right)]
