@@ -157,11 +157,14 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The documents that the mix takes, with ``copies``: how often each one is to be read.
 
     Keeps the columns of ``documents``; one named ``copies`` is replaced.  Rows
-    that repeat a doc_id are all taken as often as the most taken of them.
+    that repeat a doc_id are all taken as often as the most taken of them, and
+    so are those without one.
     """
     copies = (mix(documents, **options).where(F.col("copies") > 0)
-              .groupBy("doc_id").agg(F.max("copies").alias("copies")))
-    return documents.drop("copies").join(copies, "doc_id")
+              .groupBy(F.col("doc_id").alias("_id")).agg(F.max("copies").alias("copies")))
+    rows = documents.drop("copies")
+    joined = rows.join(copies, rows["doc_id"].eqNullSafe(copies["_id"])).drop("_id")
+    return joined.select("doc_id", *[c for c in rows.columns if c != "doc_id"], "copies")
 
 
 def run_source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -258,9 +258,13 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
-    """The document with the smallest id of every group; columns are kept, repeated ids stay together."""
-    kept = near_duplicates(documents).where("doc_id = component_id").select("doc_id").distinct()
-    return documents.join(kept, "doc_id", "left_semi")
+    """The document with the smallest id of every group; columns are kept, repeated ids stay together.
+
+    Documents without an id are all kept.
+    """
+    rejected = (near_duplicates(documents.where("doc_id is not null")).groupBy("doc_id")
+                .agg(F.max(F.col("doc_id") == F.col("component_id")).alias("kept")).where("not kept").select("doc_id"))
+    return documents.join(rejected, "doc_id", "left_anti")
 
 
 def run_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -48,3 +48,9 @@ def test_mixed_documents_keep_their_columns_and_repeated_rows(spark):
 def test_empty_table(spark):
     assert mix(documents(spark, [])).count() == 0
     assert mixed_documents(documents(spark, [None, ""])).count() == 0
+
+
+def test_documents_without_an_id_are_kept(spark):
+    docs = documents(spark, [prose(i, 80) for i in range(4)]).selectExpr(
+        "nullif(doc_id, 3) as doc_id", "text", "lang", "'one' as source", "n_chars")
+    assert mixed_documents(docs).where("doc_id is null").count() == 1

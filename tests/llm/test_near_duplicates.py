@@ -50,3 +50,9 @@ def test_equals_brute_force(spark, monkeypatch, part_sets):
 def test_empty_table(spark):
     assert near.near_duplicates(documents(spark, [])).count() == 0
     assert near.drop_near_duplicates(documents(spark, [None, None])).count() == 2
+
+
+def test_documents_without_an_id_are_kept(spark):
+    docs = documents(spark, [prose(i, 80) for i in range(4)]).selectExpr(
+        "nullif(doc_id, 3) as doc_id", "text", "lang", "source", "n_chars")
+    assert near.drop_near_duplicates(docs).where("doc_id is null").count() == 1
