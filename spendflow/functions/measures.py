@@ -19,8 +19,8 @@ def sum_wide(c: str = "amt") -> Column:
 
 
 def count_rows() -> Column:
-    """Rows in the group, repeats and NULL amounts included, as an int."""
-    return F.count(F.lit(1)).cast("int")
+    """Rows in the group, repeats and NULL amounts included, as an int; NULL beyond its range, like a sum."""
+    return F.count(F.lit(1)).try_cast("int")
 
 
 def count_present(c: str = "cc_num") -> Column:

@@ -34,14 +34,14 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# Plain signed integer literal.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+# Plain signed integer literal.  ``\z`` is the very end: ``$`` would let a final line break pass.
+INTEGER_TEXT = r"^[+-]?[0-9]+\z"
 # Decimal literal as java.math.BigDecimal reads it, after commas are removed.
-DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # A full date, alone or followed by a time of day.
-DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:.*)?$"
+DATE_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
+TIMESTAMP_TEXT = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}([ T][0-9]{1,2}:.*)?\z"
 
 
 def present(text: Column) -> Column:

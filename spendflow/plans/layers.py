@@ -114,7 +114,7 @@ def summary_rows_by_load(curated: DataFrame, now: Clock = None,
         _keyed(curated, age_rule, now)
         .groupBy(*_renamed_keys(), F.col("dt_carga").alias("input_stamp"))
         .agg(sum_wide("amt").alias("soma_valor_transacoes"),
-             count_present("cc_num").cast("int").alias("qtd_transacoes"))
+             count_present("cc_num").try_cast("int").alias("qtd_transacoes"))
         .withColumn("dt_carga", load_stamp(now))
         .select(*SUMMARY_COLUMNS)
     )

@@ -8,21 +8,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendflow.plans.layers import Clock, curated_rows, raw_rows, summary_for_rule
-from spendflow.plans.pipeline import LayerTables
+from spendflow.plans.pipeline import LayerTables, merged_months
 from spendflow.schemas import CURATED_PARTITION, RAW_PARTITION, SUMMARY_PARTITION
 from spendflow.session import stored
-from spendflow.sources.tables import drop_months, replace_months
+from spendflow.sources.tables import drop_months, in_months, replace_months, set_months
 
-
-def _in_months(column: str, months: Sequence[int | None]) -> Column:
-    """Whether a month is one of ``months``, NULL being a month; prunes partitions."""
-    month = F.col(column)
-    known = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
-    return known | month.isNull() if None in months else month.isNotNull() & known
+#: Stands for the NULL month where sets of months are collected, which leave NULL out.
+NO_MONTH = -1
 
 
 def backfill_months(lines: DataFrame, tables: LayerTables, months: Sequence[int], mode: str = "any",
@@ -41,6 +37,42 @@ def backfill_months(lines: DataFrame, tables: LayerTables, months: Sequence[int]
     return spark.table(tables.summary)
 
 
+def refresh_months(lines: DataFrame, files: DataFrame, tables: LayerTables, log_table: str, mode: str = "any",
+                   age_rule: str = "days_365", now: Clock = None) -> DataFrame:
+    """Merge a landing batch into the raw table by trans_num and rebuild only what it affects.
+
+    The months in which the merge adds or replaces rows are rebuilt in the
+    curated table from the raw one, then in the summary table; a month left
+    without rows disappears, all others are not read.  The months are noted in
+    ``log_table`` before the first write and signed off after the last, so a run
+    after a stop also rebuilds what the stopped one left open, months that lost a
+    row to another month included.  Returns the summary table.
+    """
+    spark = lines.sparkSession
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {log_table} (run long, month int, done boolean) USING parquet")
+    months, raw = merged_months(lines, files, tables.raw, now)
+    log = spark.table(log_table)
+    runs = log.groupBy("run").agg(F.max("done").alias("done"), F.collect_set(
+        F.coalesce("month", F.lit(NO_MONTH))).alias("months")).orderBy("run").collect()  # one row per run
+    run = runs[-1].run + 1 if runs else 1
+    opened = {None if m == NO_MONTH else m for r in runs if not r.done for m in r.months} | set(months)
+
+    def note(entries: list[tuple]) -> None:
+        spark.createDataFrame(entries, log.schema).coalesce(1).write.insertInto(log_table)
+
+    if not opened:
+        return spark.table(tables.summary)
+    note([(run, m, False) for m in opened])
+    set_months(raw, tables.raw, months)
+    affected = list(opened)
+    curated = curated_rows(spark.table(tables.raw).where(in_months(RAW_PARTITION, affected)), mode, now)
+    set_months(stored(curated, "refreshed-curated"), tables.curated, affected)
+    summary = summary_for_rule(spark.table(tables.curated).where(in_months(CURATED_PARTITION, affected)), age_rule, now)
+    set_months(stored(summary, "refreshed-summary"), tables.summary, affected)
+    note([(r.run, None, True) for r in runs if not r.done] + [(run, None, True)])
+    return spark.table(tables.summary)
+
+
 def erase_cards(spark: SparkSession, tables: LayerTables, cards: Sequence[str]) -> DataFrame:
     """Delete every row of ``cards`` from the three tables; outer spaces do not matter.
 
@@ -62,7 +94,7 @@ def erase_cards(spark: SparkSession, tables: LayerTables, cards: Sequence[str])
         # One row per month of the table.
         touched = report.where("rows_removed > 0").select("month", "rows_left").collect()
         if touched:
-            left = spark.table(table).where(_in_months(month, [r.month for r in touched])).where(~gone)
+            left = spark.table(table).where(in_months(month, [r.month for r in touched])).where(~gone)
             replace_months(stored(left, f"left-{layer}"), table)
             drop_months(spark, table, [r.month for r in touched if r.rows_left == 0])
         reports.append(report)
@@ -73,7 +105,7 @@ def _with_replaced_months(existing: DataFrame, new: DataFrame, month: str) -> Da
     """What a table holding ``existing`` would hold after ``new`` replaced its months."""
     new = stored(new, "preview")
     months = [r[0] for r in new.select(month).distinct().collect()]
-    return existing.where(~_in_months(month, months)).unionByName(new)
+    return existing.where(~in_months(month, months)).unionByName(new)
 
 
 def preview_summary_changes(lines: DataFrame, raw: DataFrame, curated: DataFrame, summary: DataFrame,

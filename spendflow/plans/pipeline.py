@@ -27,10 +27,12 @@ from spendflow.schemas import (
 from spendflow.session import stored
 from spendflow.sources.landing import bad_fields
 from spendflow.sources.tables import (
-    drop_months,
     create_table,
+    drop_months,
+    in_months,
     replace_months,
     replace_table,
+    set_months,
 )
 
 
@@ -63,11 +65,18 @@ def quarantine(lines: DataFrame, table: str) -> None:
     """Store the field values that do not type in ``table``, created if missing.
 
     The table is partitioned by landing file and a file's values replace those
-    of an earlier load of it, so loading a file again repeats nothing.
+    of an earlier load of it, so loading a file again repeats nothing and a
+    corrected file leaves none.
     """
     errors = bad_fields(lines).select("line_no", "field", "raw_value", "landing_file")
     create_table(lines.sparkSession, table, errors.schema, "landing_file")
+    errors = stored(errors, "quarantine")
     replace_months(errors, table, balance_by="landing_file")
+    # Names of files that have no errors any more.
+    corrected = (lines.sparkSession.table(table).select("landing_file").distinct()
+                 .join(lines.select("landing_file"), "landing_file", "left_semi")
+                 .join(errors.select("landing_file"), "landing_file", "left_anti").collect())
+    drop_months(lines.sparkSession, table, [r.landing_file for r in corrected])
 
 
 def ingest(lines: DataFrame, raw_table: str, now: Clock = None, quarantine_table: str | None = None) -> None:
@@ -280,6 +289,27 @@ def latest_versions(lines: DataFrame, files: DataFrame, now: Clock = None) -> Da
     return best.select("r.*")
 
 
+def merged_months(lines: DataFrame, files: DataFrame, raw_table: str,
+                  now: Clock = None) -> tuple[list[int | None], DataFrame]:
+    """The months of the raw table that merging a batch by trans_num changes, and all their rows after it.
+
+    Nothing is written to the table.  A month changes if a row is added to it or replaced in it.
+    """
+    stored_rows = lines.sparkSession.table(raw_table)
+    no_key = raw_rows(lines, now).where(F.col("trans_num").isNull())
+    incoming = stored(latest_versions(lines, files, now).select(*RAW_COLUMNS).unionByName(no_key), "merge")
+    keys = incoming.where(F.col("trans_num").isNotNull()).select("trans_num")
+    leaving = stored_rows.join(keys, "trans_num", "left_semi").select(RAW_PARTITION)
+    # One row per month: the partitions to read.
+    months = [r[0] for r in incoming.select(RAW_PARTITION).unionByName(leaving).distinct().collect()]
+    here = stored_rows.where(in_months(RAW_PARTITION, months))
+    added = incoming.where(F.col("trans_num").isNull()).distinct().alias("added")
+    same = [F.col(f"here.{c}").eqNullSafe(F.col(f"added.{c}")) for c in RAW_COLUMNS]
+    kept = here.where(F.col("trans_num").isNotNull()).join(keys, "trans_num", "left_anti").unionByName(
+        here.where(F.col("trans_num").isNull()).alias("here").join(added, same, "left_anti"))
+    return months, stored(kept.select(*RAW_COLUMNS).unionByName(incoming), "merged")
+
+
 def upsert_by_trans_num(lines: DataFrame, files: DataFrame, raw_table: str,
                         now: Clock = None) -> DataFrame:
     """Merge a landing batch into the raw table keyed by trans_num.
@@ -287,27 +317,11 @@ def upsert_by_trans_num(lines: DataFrame, files: DataFrame, raw_table: str,
     The latest version of each incoming trans_num replaces every stored row
     with that trans_num, whatever its month, or is added; stored rows with no
     incoming trans_num stay, repeats included.  Lines without a trans_num are
-    added once: those that an earlier run with the same clock added are
-    replaced.  Only the months that gain or lose rows are read and rewritten; a
-    month left without rows is dropped.  Returns the raw table.
+    added once: stored rows without one that equal them in every column, the
+    load stamp included, are from an earlier run of the batch and replaced.
+    Only the months that gain or lose rows are read and rewritten; a month left
+    without rows is dropped.  Returns the raw table.
     """
-    spark = lines.sparkSession
-    stored_rows = spark.table(raw_table)
-    no_key = raw_rows(lines, now).where(F.col("trans_num").isNull())
-    incoming = stored(latest_versions(lines, files, now).select(*RAW_COLUMNS).unionByName(no_key), "upsert")
-    keys = incoming.where(F.col("trans_num").isNotNull()).select("trans_num")
-    stamp = incoming.select(F.max("dt_carga").alias("_stamp"))
-    added_before = F.col("trans_num").isNull() & (F.col("dt_carga") == F.col("_stamp"))
-    leaving = (stored_rows.join(keys, "trans_num", "left_semi").select(RAW_PARTITION)
-               .unionByName(stored_rows.join(F.broadcast(stamp), added_before, "left_semi").select(RAW_PARTITION)))
-    # One row per month: the partitions to read.
-    touched = [r[0] for r in incoming.select(RAW_PARTITION).unionByName(leaving).distinct().collect()]
-    month = F.col(RAW_PARTITION)
-    in_touched = month.isin([m for m in touched if m is not None])
-    kept = (stored_rows.where(in_touched | month.isNull() if None in touched else in_touched)
-            .join(keys, "trans_num", "left_anti").join(F.broadcast(stamp), added_before, "left_anti"))
-    new_rows = stored(kept.select(*RAW_COLUMNS).unionByName(incoming), "upsert")
-    replace_months(new_rows, raw_table)
-    filled = {r[0] for r in new_rows.select(RAW_PARTITION).distinct().collect()}
-    drop_months(spark, raw_table, set(touched) - filled)
-    return spark.table(raw_table)
+    months, rows = merged_months(lines, files, raw_table, now)
+    set_months(rows, raw_table, months)
+    return lines.sparkSession.table(raw_table)

@@ -123,7 +123,7 @@ def card_number_checks(lines: DataFrame) -> DataFrame:
     card = F.trim(raw)
     issue = (F.when(raw.isNull(), "missing")
              .when(F.length(card) == 0, "blank")
-             .when(~card.rlike("^[0-9]+$"), "not_digits")
+             .when(~card.rlike(r"^[0-9]+\z"), "not_digits")
              .when((F.length(card) < 13) | (F.length(card) > 19), "bad_length"))
     return (lines.select(*LINE_KEYS, raw.alias("cc_num_raw"), issue.alias("issue"))
             .where(F.col("issue").isNotNull()))

@@ -197,6 +197,13 @@ def month_backfill(spark: SparkSession, tables_dir: str,
                                        "days_365", SNAPSHOT_CLOCK)
 
 
+def incremental_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing lines merged by transaction number, and the affected months rebuilt; returns the summary."""
+    tables = _fresh(spark, tables_dir, "incremental_refresh")
+    return maintenance.refresh_months(landing_lines(spark, tables_dir), landing_files(spark, tables_dir), tables,
+                                      f"{tables.summary}_refreshes", "any", "days_365", SNAPSHOT_CLOCK)
+
+
 def card_erasure(spark: SparkSession, tables_dir: str,
                  cards: tuple[str, ...] = ("8800417355120096",)) -> DataFrame:
     """Cards erased from the stored raw, curated and summary tables; returns the report."""
@@ -397,3 +404,20 @@ SUMMARY_CHANGE_PREVIEW_SQL = (
       "'changed' END AS change, o.t AS old_transactions, n.t AS new_transactions, o.a AS old_amount, n.a AS "
       "new_amount FROM o FULL JOIN n ON o.card IS NOT DISTINCT FROM n.card AND o.month IS NOT DISTINCT FROM "
       "n.month WHERE o.here IS NULL OR n.here IS NULL OR o.t <> n.t OR o.a IS DISTINCT FROM n.a")
+# Months that a merge by transaction number adds rows to or replaces rows in (as m), and the summary after
+# only those were rebuilt in the curated and summary tables.
+_AFFECTED = (
+    f"SELECT anomes AS m FROM ({LATEST_BY_TRANS_NUM_SQL}) UNION SELECT anomes FROM ({CLEAN_LANDING_SQL}) WHERE "
+    f"trans_num IS NULL UNION SELECT anomes FROM raw_tx_existing WHERE trans_num IN (SELECT trans_num FROM "
+    f"({LATEST_BY_TRANS_NUM_SQL}))")
+
+
+def _refreshed_sql(existing: str, new: str, month: str) -> str:
+    affected = f"EXISTS (SELECT 1 FROM affected WHERE m IS NOT DISTINCT FROM {month})"
+    return f"SELECT * FROM ({existing}) WHERE NOT {affected} UNION ALL SELECT * FROM ({new}) WHERE {affected}"
+
+
+INCREMENTAL_REFRESH_SQL = (
+    f"WITH affected AS MATERIALIZED ({_AFFECTED}), merged AS MATERIALIZED ({RAW_UPSERT_BY_TRANS_NUM_SQL}), "
+    f"refreshed AS MATERIALIZED ({_refreshed_sql(_CURATED_STORED, curated_sql('SELECT * FROM merged', 'OR'), 'anomes')}) "
+    + _refreshed_sql(_SUMMARY_STORED, summary_sql("SELECT * FROM refreshed"), "ano_mes_transacoes"))

@@ -9,9 +9,9 @@ concurrent writers to different tables cannot disturb each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -129,13 +129,32 @@ def replace_table(df: DataFrame, name: str) -> None:
     drop_months(spark, name, {r[0] for r in spark.table(name).select(month).distinct().collect()} - kept)
 
 
-def drop_months(spark: SparkSession, name: str, months: Iterable[int | None]) -> None:
-    """Drop whole months (partitions) of a table; None is the NULL month."""
+def drop_months(spark: SparkSession, name: str, months: Iterable[int | str | None]) -> None:
+    """Drop whole months (or other partitions) of a table; None is the NULL month."""
     month = spark.table(name).columns[-1]
     for value in months:
+        if isinstance(value, str):
+            value = "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
         spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({month} = {'null' if value is None else value})")
 
 
+def in_months(column: str, months: Sequence[int | None]) -> Column:
+    """Whether a month is one of ``months``, NULL being a month; prunes partitions."""
+    month = F.col(column)
+    known = F.coalesce(month.isin([m for m in months if m is not None]), F.lit(False))
+    return known | month.isNull() if None in months else month.isNotNull() & known
+
+
+def set_months(rows: DataFrame, name: str, months: Sequence[int | None]) -> None:
+    """Leave exactly ``rows`` in ``months`` of a table: a month without rows is dropped, others stay.
+
+    ``rows`` must not depend on the table and hold no other month.
+    """
+    replace_months(rows, name)
+    filled = {r[0] for r in rows.select(rows.columns[-1]).distinct().collect()}
+    drop_months(rows.sparkSession, name, [m for m in months if m not in filled])
+
+
 def read_table(spark: SparkSession, name: str) -> DataFrame:
     """All rows of a table, partition column included."""
     return spark.table(name)

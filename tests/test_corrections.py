@@ -5,10 +5,11 @@ import time
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, TimestampType
+from pyspark.sql.types import DateType, DecimalType, IntegerType, TimestampType
 
+from spendflow.functions.measures import count_rows
 from spendflow.functions.parsing import parse_field
-from spendflow.plans import layers, pipeline, runs
+from spendflow.plans import layers, pipeline, quality, runs
 from spendflow.schemas import LANDING_FIELDS
 from spendflow.session import new_database
 from spendflow.sources.tables import replace_table
@@ -26,6 +27,25 @@ def test_times_and_dates_need_a_full_date(spark, text, kind, want):
     assert spark.range(1).select(parse_field(F.lit(text), kind).alias("v")).first().v == want
 
 
+@pytest.mark.parametrize("text, kind", [
+    ("3", IntegerType()), ("7.00", DecimalType(18, 2)), ("1990-5-3", DateType()), ("2024-01-02", TimestampType()),
+    ("2024-01-02 10:00:00", TimestampType()), ("2024-01-02T03:04:05-03:00", TimestampType())])
+def test_a_final_line_break_is_no_part_of_a_value(spark, text, kind):
+    row = spark.range(1).select(parse_field(F.lit(text), kind).alias("plain"),
+                                *[parse_field(F.lit(text + end), kind) for end in ("\n", "\r\n", "\u2028")]).first()
+    assert row.plain is not None and list(row)[1:] == [None] * 3
+
+
+def test_a_card_with_a_line_break_is_reported(spark):
+    lines = landing(spark, [("a", 2, None, None, None)]).withColumn("cc_num", F.lit("4111111111111111\n"))
+    assert [r.issue for r in quality.card_number_checks(lines).collect()] == ["not_digits"]
+
+
+def test_a_group_with_more_rows_than_an_int_holds_has_no_count(spark):
+    assert spark.range(2**31).agg(count_rows()).first()[0] is None
+    assert spark.range(2**31 - 1).agg(count_rows()).first()[0] == 2**31 - 1
+
+
 def landing(spark, rows):
     """Landing lines from (file, line, time, transaction number, amount)."""
     names = ["landing_file", "line_no", *LANDING_FIELDS]
@@ -51,6 +71,17 @@ def test_upsert_moves_a_correction_and_can_be_rerun(spark, small):
     assert sorted(map(str, again)) == sorted(map(str, once))
 
 
+def test_lines_without_a_number_stay_when_another_batch_has_the_same_clock(spark, small):
+    files = spark.createDataFrame([], "landing_file string, arrived_at timestamp")
+    table = runs.start_tables(spark, small, new_database(spark, "upsert"), layers=("raw",)).raw
+    before = spark.table(table).count()
+    batches = [landing(spark, [("a", n, "2020-01-05 10:00:00", None, f"{n}.00")] * 2) for n in (1, 2)]
+    for batch in [*batches, batches[0]]:
+        pipeline.upsert_by_trans_num(batch, files, table, CLOCK)
+    assert sorted(str(r.amt) for r in spark.table(table).where("anomes = 202001").collect()) == ["1.00"] * 2 + ["2.00"] * 2
+    assert spark.table(table).count() == before + 4
+
+
 def test_a_full_replace_drops_other_months(spark, small):
     table = runs.start_tables(spark, small, new_database(spark, "replace"), layers=("summary",)).summary
     month = F.col("ano_mes_transacoes")

@@ -7,11 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendflow.plans import behaviour, exports, maintenance, pipeline, quality, runs
+from spendflow.schemas import LANDING_FIELDS
 from spendflow.session import new_database
+from spendflow.sources import tables as tables_module
 from tests.oracle import assert_rows_equal, assert_same_rows
 
 CASES = {
     "month_backfill": (runs.month_backfill, runs.MONTH_BACKFILL_SQL),
+    "incremental_refresh": (runs.incremental_refresh, runs.INCREMENTAL_REFRESH_SQL),
     "card_erasure": (runs.card_erasure, runs.CARD_ERASURE_SQL),
     "summary_change_preview": (runs.summary_change_preview, runs.SUMMARY_CHANGE_PREVIEW_SQL),
     "impossible_travel": (behaviour.run_impossible_travel, behaviour.IMPOSSIBLE_TRAVEL_SQL),
@@ -79,3 +82,47 @@ def test_loading_again_repeats_no_quarantined_value(spark, odd):
     for _ in range(2):
         pipeline.ingest(lines, tables.raw, runs.SNAPSHOT_CLOCK, errors)
         assert_rows_equal(quality.landing_parse_errors(lines), spark.table(errors))
+
+
+@pytest.mark.parametrize("writes", [0, 1, 2, 3])
+def test_refresh_stopped_between_writes_ends_like_one_that_was_not(spark, odd, monkeypatch, writes):
+    lines, files = runs.landing_lines(spark, odd), runs.landing_files(spark, odd)
+
+    def started(name):
+        tables = runs.start_tables(spark, odd, new_database(spark, name))
+        return tables, lambda: maintenance.refresh_months(lines, files, tables, f"{tables.summary}_log",
+                                                          now=runs.SNAPSHOT_CLOCK)
+
+    whole, refresh = started("whole")
+    refresh()
+    stopped, refresh = started("stopped")
+    done = []
+
+    def stopping(rows, name, months):
+        if len(done) == writes:
+            raise RuntimeError("stopped")
+        done.append(name)
+        tables_module.set_months(rows, name, months)
+
+    if writes < 3:
+        monkeypatch.setattr(maintenance, "set_months", stopping)
+        with pytest.raises(RuntimeError):
+            refresh()
+        monkeypatch.undo()
+    for _ in range(2):  # a restart, then a rerun
+        refresh()
+        for layer in ("raw", "curated", "summary"):
+            assert_rows_equal(spark.table(getattr(stopped, layer)), spark.table(getattr(whole, layer)))
+
+
+def test_a_corrected_file_leaves_no_quarantined_value(spark, odd):
+    lines = runs.landing_lines(spark, odd)
+    table = f"{new_database(spark, 'corrected')}.quarantine"
+    pipeline.quarantine(lines, table)
+    file = spark.table(table).agg(F.min("landing_file")).first()[0]
+    others = spark.table(table).where(F.col("landing_file") != file).checkpoint()
+    corrected = lines.where(F.col("landing_file") == file).withColumns(
+        {f: F.lit(None).cast("string") for f in LANDING_FIELDS})
+    pipeline.quarantine(corrected, table)
+    assert others.count() > 0
+    assert_rows_equal(spark.table(table), others)
