@@ -1,3 +1,5 @@
+import random
+
 from pyspark.sql import functions as F
 
 from spendflow.llm import merkle
@@ -34,3 +36,24 @@ def test_fingerprint_columns(spark):
         i: merkle.fingerprint(t) for i, t in enumerate([TEXT, None, "", "a"])}
     assert rows.where("same < 1").isEmpty()
     assert merkle.fingerprints(documents(spark, []), {"text": "fingerprint"}).count() == 0
+
+
+def test_text_without_spaces_is_compared_in_pieces():
+    rng = random.Random(7)
+    for letters in ("0123456789abcdefghijklmnopqrstuvwxyz", "日本語文章解析単位区切境界検出", "x"):
+        text = "".join(rng.choices(letters, k=4000))
+        edited = text[:3000] + "".join(rng.choices("QRSTUV", k=1000))
+        assert 0.6 < merkle.likeness(merkle.fingerprint(text), merkle.fingerprint(edited)) < 0.9
+        assert "".join(merkle._pieces(text)) == text
+
+
+def test_versions_are_compared_in_one_pass(spark):
+    def versions(batches):
+        for batch in batches:
+            yield batch[["doc_id", "text"]].assign(cut=[(t or "")[:len(t or "") // 2] for t in batch["text"]])
+
+    got = merkle.compared(documents(spark, [TEXT, None, ""]), versions, ["cut"], "doc_id long").collect()
+    whole, half = merkle.fingerprint(TEXT), merkle.fingerprint(TEXT[:len(TEXT) // 2])
+    assert {r.doc_id: tuple(r)[1:] for r in got} == {
+        0: (whole, half, merkle.likeness(whole, half)), 1: (merkle.fingerprint(""),) * 2 + (1.0,),
+        2: (merkle.fingerprint(""),) * 2 + (1.0,)}
