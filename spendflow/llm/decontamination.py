@@ -20,8 +20,6 @@ from spendflow.llm.text import words
 from spendflow.session import stored
 
 WINDOW_WORDS = 10
-#: Marks the end of a document among its shingles.
-END = -1
 SHINGLE_WORDS = 4
 #: The benchmark's shingles are broadcast up to this number of rows (16 bytes each).
 BROADCAST_ROWS = 500_000
@@ -71,57 +69,59 @@ def _anchors(shingles: DataFrame, counts: DataFrame, window: int) -> DataFrame:
                 "slice(item, first + 1, last - first + width)").alias("part")))
 
 
-def overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
-    """One row per document: how many of its words lie in benchmark passages, and whose.
-
-    ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
-    ``text``; other columns are ignored.  Returns doc_id, n_words, n_hit and
-    items (sorted item ids as text).  NULL and empty texts have no words and
-    match nothing.  Ids must be unique: rows that
-    repeat one are joined with each other.
-    """
+def with_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """``documents`` with n_words, n_hit and items; see ``overlaps``."""
     shingles = stored(benchmark_windows(benchmark, window), "benchmark")
     lengths = [r.length for r in shingles.select("length").distinct().collect()]  # 1 .. 4
-    known = (shingles.select("shingle").distinct()
-             .unionByName(documents.sparkSession.createDataFrame([(END,)], "shingle long")))
+    known = shingles.select("shingle").distinct()
     if shingles.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
-    # The last entry of every document has its number of words as position.
-    entries = [F.when(F.size("w") >= n, F.concat(_shingles("w", n), F.array_repeat(F.lit(0), n - 1)))
-               .otherwise(F.array_repeat(F.lit(0), F.size("w"))) for n in lengths or [1]]
     split = documents.select("doc_id", words(F.col("text")).alias("w"))
-    found = [split.select("doc_id", F.posexplode(F.concat(
-        e.cast("array<bigint>"), F.array(F.lit(END if i == 0 else 0).cast("long")))).alias("pos", "shingle"))
-        .join(known, "shingle") for i, e in enumerate(entries)]
+    found = [split.where(F.size("w") >= n).select("doc_id", F.posexplode(_shingles("w", n)).alias("pos", "shingle"))
+             .join(known, "shingle") for n in lengths or [1]]
     found = stored(reduce(DataFrame.unionByName, found), "shingles")
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
     candidates = (found.join(_anchors(shingles, counts, window), "shingle")
                   .select("doc_id", (F.col("pos") - F.col("at") + F.col("first")).alias("start"),
                           "width", "part", "item_ids")
-                  .groupBy("doc_id").agg(F.collect_set(F.struct("start", "width", "part", "item_ids"))
-                                         .alias("candidates")))
-    compared = F.expr("""transform(candidates, c -> struct(c.item_ids as item_ids, c.width as width,
+                  .groupBy(F.col("doc_id").alias("_id")).agg(
+                      F.collect_set(F.struct("start", "width", "part", "item_ids")).alias("_candidates")))
+    # Rows that share an id share candidates, but each is compared with its own words.
+    compared = F.expr("""transform(_candidates, c -> struct(c.item_ids as item_ids, c.width as width,
         filter(transform(sequence(0, size(c.part) - c.width), k -> c.start + k),
-               s -> s >= 0 and s + c.width <= size(w)
-                    and slice(w, s + 1, c.width) = slice(c.part, s - c.start + 1, c.width)) as starts))""")
-    hits = F.expr("filter(hits, h -> size(h.starts) > 0)")
-    positions = F.expr("""size(array_distinct(flatten(transform(hits, h ->
+               s -> s >= 0 and s + c.width <= size(_w)
+                    and slice(_w, s + 1, c.width) = slice(c.part, s - c.start + 1, c.width)) as starts))""")
+    positions = F.expr("""size(array_distinct(flatten(transform(_hits, h ->
         flatten(transform(h.starts, s -> sequence(s, s + h.width - 1)))))))""")
-    hit = (documents.select("doc_id", "text").hint("merge").join(candidates, "doc_id")
-           .select("doc_id", "candidates", words(F.col("text")).alias("w"))
-           .select("doc_id", compared.alias("hits")).withColumn("hits", hits)
-           .select("doc_id", positions.cast("long").alias("n_hit"),
-                   F.expr("array_sort(array_distinct(flatten(hits.item_ids)))").alias("items")))
-    return (found.where(F.col("shingle") == END)
-            .select("doc_id", F.col("pos").cast("long").alias("n_words")).join(hit, "doc_id", "left")
-            .select("doc_id", "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
-                    F.coalesce("items", F.array().cast("array<string>")).alias("items")))
+    kept = [c for c in documents.columns if c not in ("n_words", "n_hit", "items")]
+    return (documents.hint("merge").join(candidates, F.col("doc_id").eqNullSafe(F.col("_id")), "left")
+            .select(*kept, "_candidates", words(F.col("text")).alias("_w"))
+            .select(*kept, F.size("_w").cast("long").alias("n_words"), F.when(
+                F.col("_candidates").isNotNull(), F.filter(compared, lambda h: F.size(h["starts"]) > 0)).alias("_hits"))
+            .select(*kept, "n_words", F.when(F.col("_hits").isNull(), 0).otherwise(positions).cast("long").alias("n_hit"),
+                    F.coalesce(F.expr("array_sort(array_distinct(flatten(_hits.item_ids)))"),
+                               F.array().cast("array<string>")).alias("items")))
+
+
+def overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
+    """One row per document: how many of its words lie in benchmark passages, and whose.
+
+    ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
+    ``text``; other columns are ignored.  Returns doc_id, n_words, n_hit and
+    items (sorted item ids as text).  NULL and empty texts have no words and
+    match nothing.  Every row has a result of its own, also if its id is NULL or
+    repeated.
+    """
+    return with_overlaps(documents.select("doc_id", "text"), benchmark, window).select(
+        "doc_id", "n_words", "n_hit", "items")
 
 
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents without any benchmark passage, columns unchanged."""
-    hit = overlaps(documents, benchmark).where("n_hit > 0").select("doc_id").distinct()
-    return documents.join(hit, "doc_id", "left_anti")
+    """The documents without any benchmark passage, columns unchanged; each row is judged by its own text."""
+    columns = [F.col(c).alias(f"_{i}") for i, c in enumerate(documents.columns) if c not in ("doc_id", "text")]
+    rows = with_overlaps(documents.select("doc_id", "text", *columns), benchmark).where("n_hit = 0")
+    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"_{i}").alias(c)
+                         for i, c in enumerate(documents.columns)])
 
 
 def run_benchmark_overlaps(spark: SparkSession, tables_dir: str) -> DataFrame:

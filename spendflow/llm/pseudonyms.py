@@ -5,7 +5,8 @@ mail addresses and dates are found by form and validated.  A keyed Feistel
 network permutes the values of each format: a card number becomes another valid
 card number, a date another date.  Equal values get equal pseudonyms in every
 document and run, different ones stay different, and the key reverses them.
-Only a card number with a short number beside it can get another pseudonym.
+Only where another group of four digits stands beside a card number can the way
+back mistake which groups are the card.
 """
 
 from __future__ import annotations
@@ -30,8 +31,11 @@ KINDS = {
              r"|(?<![\w(])\(\d{3}\) ?\d{3}-\d{4}(?!\d)",
     "account": r"(?<![A-Za-z0-9])[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])",
     # One or two digits before a slash begin a date, such as that of expiry.
-    "card": r"(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]|\.\d)(?:(?!/\d)|(?<![ -]\d)(?<![ -]\d\d))",
+    "card": r"(?<![A-Za-z0-9.-])\d(?:[ -]?\d){12,}(?![A-Za-z0-9-]|\.\d)(?:(?!/\d)|(?<![ -]\d)(?<![ -]\d\d))",
 }
+#: How card numbers are written, the most usual first: four groups of four digits, one run, or groups of 4, 6 and 4 or 5.
+CARD_SHAPES = [re.compile(rf"(?<!\d)(?=({shape})(?!\d))") for shape in (
+    r"\d{4}([ -])\d{4}\2\d{4}\2\d{4}", r"\d{13,19}", r"\d{4}([ -])\d{6}\2\d{4,5}")]
 PATTERN = re.compile("|".join(f"(?P<{kind}>{pattern})" for kind, pattern in KINDS.items()))
 #: No kind can occur without two digits, a digit and a dot, or an at sign.
 HINT = re.compile(r"\d[\d.]|@")
@@ -117,7 +121,7 @@ def _date(text: str, key: bytes, back: bool) -> str:
         found = _date_parts(t) if order != "mdy" else ("mdy", int(t[6:]), int(t[:2]), int(t[3:5]))
         at = dt.date(*found[1:]).toordinal() - FIRST_DAY
         while True:  # 271 x 271 is the next larger domain
-            at = permute(at, 271, 271, key, f"date:{order}", back)
+            at = permute(at, 271, 271, key, "date", back)  # the same day in any format
             if at < DAYS:
                 break
         day = dt.date.fromordinal(FIRST_DAY + at)
@@ -168,22 +172,27 @@ def pseudonym(kind: str, text: str, key: bytes, back: bool = False) -> str:
 
 
 def card_place(text: str) -> tuple[int, int] | None:
-    """Where the longest valid card number between the separators of ``text`` starts and ends."""
+    """Where a valid card number in a row of digits starts and ends.
+
+    The first one of a usual shape, else the longest that ends at separators, so
+    that short numbers beside it make no difference.
+    """
+    for shape in CARD_SHAPES:
+        for match in shape.finditer(text):
+            if valid("card", match[1]):
+                return match.span(1)
+    if len(text) > 40:  # more than one number of another shape
+        return None
     cuts = [i for i, c in enumerate(text) if not c.isdigit()]
     places = [(a, b) for a in [0, *(i + 1 for i in cuts)] for b in [*cuts, len(text)] if b - a >= 13]
     for a, b in sorted(places, key=lambda p: (p[0] - p[1], p[0])):
-        if sum(c.isdigit() for c in text[a:b]) >= 13 and valid("card", text[a:b]):
+        if 13 <= sum(c.isdigit() for c in text[a:b]) <= 19 and valid("card", text[a:b]):
             return a, b
     return None
 
 
 def rewrite(text: str | None, replace: Callable[[str, str], str]) -> tuple[str | None, int]:
-    """``text`` with every valid value replaced, and their number.
-
-    A card number may have a security code or another short number beside it.
-    If its pseudonym would form a longer valid number with that, the next one is
-    taken, so that the way back finds the same digits.
-    """
+    """``text`` with every valid value replaced, and their number."""
     if not text or not HINT.search(text):
         return text, 0
     found = 0
@@ -191,15 +200,12 @@ def rewrite(text: str | None, replace: Callable[[str, str], str]) -> tuple[str |
     def one(match: re.Match) -> str:
         nonlocal found
         if match.lastgroup == "card":
-            place = card_place(match[0])
-            if place is None:
-                return match[0]
-            found += 1
-            before, card, after = match[0][:place[0]], match[0][slice(*place)], match[0][place[1]:]
-            card = replace("card", card)
-            while card_place(before + card + after) != place:
-                card = replace("card", card)
-            return before + card + after
+            digits, done = match[0], ""
+            while place := card_place(digits):  # several cards can stand in a row
+                found += 1
+                done += digits[:place[0]] + replace("card", digits[slice(*place)])
+                digits = digits[place[1]:]
+            return done + digits
         if not valid(match.lastgroup, match[0]):
             return match[0]
         found += 1

@@ -24,8 +24,8 @@ PATTERNS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 #: Bare values: 20 or more characters with a digit, an upper and a lower case letter.
-BARE = ("value", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,64}[0-9])(?=[a-z0-9+/_=-]{0,64}[A-Z])"
-                 r"(?=[A-Z0-9+/_=-]{0,64}[a-z])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
+BARE = ("value", r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]*+[0-9])(?=[a-z0-9+/_=-]*+[A-Z])"
+                 r"(?=[A-Z0-9+/_=-]*+[a-z])[A-Za-z0-9+/_=-]{20,}+", 0, 20)
 #: Cheap tests of whether a text can hold a kind at all.
 HINTS = {"assign": r"[:=]", "access": "AKIA", "hex": "[0-9a-f]{16}",
          "value": "(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20}"}
@@ -97,27 +97,33 @@ def scan(documents: DataFrame, owner: str = "source", repository: str = "doc_id"
               .groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct(
                   "start", "kind_no", "kind", "stop", live.alias("live"), "owners", "repositories")))
                   .alias("spans")))
-    return (found.select("doc_id").distinct().join(judged, "doc_id", "left")
-            .withColumn("spans", F.coalesce("spans", F.expr("filter(array(named_struct('start', 0, "
+    ids = found.select(F.col("doc_id").alias("_id")).distinct()
+    return (ids.join(judged, F.col("_id").eqNullSafe(F.col("doc_id")), "left")
+            .select(F.col("_id").alias("doc_id"), "spans").withColumn("spans", F.coalesce("spans", F.expr("filter(array(named_struct('start', 0, "
                 "'kind_no', 0, 'kind', '', 'stop', 0, 'live', false, 'owners', 0L, "
                 "'repositories', 0L)), x -> false)"))))
 
 
-def mask_live(documents: DataFrame, mask: str = "[secret]", **options) -> DataFrame:
+def mask_live(documents: DataFrame, mask: str = "[secret]", owner: str = "source", repository: str = "doc_id",
+              live_owners: int = LIVE_OWNERS) -> DataFrame:
     """``documents`` with every live-looking credential replaced by ``mask``.
 
     Examples that many owners share stay as they are.  Columns and their order
-    are kept; ``n_chars``, where there is one, follows the new text.
+    are kept; ``n_chars``, where there is one, follows the new text.  Every row is
+    masked by what its own text holds, whether its ``doc_id`` is NULL or repeated.
     """
-    live = (scan(documents, **options)
-            .select("doc_id", F.expr("filter(spans, s -> s.live)").alias("_live"))
+    # Equal texts have equal spans, so a text's checksum leads to them.
+    texts = documents.select(F.md5("text").alias("doc_id"), "text", F.col(owner).alias("_by"),
+                             F.col(repository).alias("_in"))
+    live = (scan(texts, "_by", "_in", live_owners)
+            .select(F.col("doc_id").alias("_text"), F.expr("filter(spans, s -> s.live)").alias("_live"))
             .where(F.size("_live") > 0))
     cut = F.expr(f"""aggregate(_live, struct('' as done, 0 as at),
         (a, s) -> if(s.stop <= a.at, a, struct(
             concat(a.done, substring(text, a.at + 1, greatest(s.start - a.at, 0)),
                    if(s.start >= a.at, '{mask}', '')) as done, s.stop as at)),
         a -> concat(a.done, substring(text, a.at + 1)))""")
-    masked = documents.join(live, "doc_id", "left").withColumn(
+    masked = documents.withColumn("_text", F.md5("text")).join(live, "_text", "left").withColumn(
         "text", F.when(F.col("_live").isNull(), F.col("text")).otherwise(cut))
     if "n_chars" in documents.columns:
         masked = masked.withColumn("n_chars", F.when(F.col("_live").isNull(), F.col("n_chars"))

@@ -30,6 +30,8 @@ PRIOR = 3.0
 #: Taken off every word's log-odds, so that passages of ordinary words score below zero.
 DRIFT = 1.2
 REJECT_AT = 0.3
+#: Log-odds of every document if the labels do not tell clean and toxic ones apart: far below ``REJECT_AT``.
+UNINFORMED = -3.0
 #: Word scores that a task remembers at a time.
 REMEMBERED = 200_000
 #: Exponents tried for the extreme-value scale.
@@ -143,7 +145,8 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> M
     """Learn from up to ``limit`` labelled documents (``labels``: doc_id, toxic).
 
     Three quarters give the word scores, the rest the statistics of clean texts
-    and the curve.  Without labels of both kinds every document scores the same.
+    and the curve; all of them do if few labels leave a kind out of the rest.
+    Without labels of both kinds every document scores the same and none is rejected.
     """
     sample = labelled_sample(documents, labels, "toxic", limit)
 
@@ -173,11 +176,13 @@ def fit(documents: DataFrame, labels: DataFrame, limit: int = MAX_LABELLED) -> M
                 "best": [max((p[2] for p in passages(s)), default=0.0) for s in scores],
                 "growth": [np.exp(np.outer(SCALES, s)).sum(axis=1) for s in scores]})
 
-    rest = sample.where("fold = 0")
-    seen = rest.mapInPandas(measure, "label int, n long, best double, growth array<double>").toPandas()
-    ordinary = seen[(seen["label"] <= 0) & (seen["n"] > 0)]
-    if ordinary.empty or (seen["label"] > 0).sum() == 0:
-        return model
+    for rest in (sample.where("fold = 0"), sample):
+        seen = rest.mapInPandas(measure, "label int, n long, best double, growth array<double>").toPandas()
+        ordinary = seen[(seen["label"] <= 0) & (seen["n"] > 0)]
+        if not ordinary.empty and (seen["label"] > 0).any():
+            break
+    else:
+        return Model(model.scores, slope=0.0, intercept=UNINFORMED)
     # The scale at which clean words' mean exponential score is 1 (Karlin and Altschul).
     growth = np.stack(ordinary["growth"].to_list()).sum(axis=0) / ordinary["n"].sum()
     scale = float(SCALES[growth <= 1][-1]) if (growth <= 1).any() else float(SCALES[0])

@@ -52,3 +52,16 @@ def test_empty_tables(spark):
         (0, 2, 0, [])]
     some = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert decontamination.overlaps(documents(spark, []), some).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    item = prose(1, 12)
+    rows = [(None, f"x {item}"), (None, "clean"), (3, item), (3, item), (3, "clean too"), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_hit", F.lit("clash"))
+    items = spark.createDataFrame([(1, item)], "item_id long, text string")
+    got = decontamination.overlaps(docs, items).collect()
+    assert sorted((r.doc_id or 0, r.n_words, r.n_hit) for r in got) == sorted(
+        (i or 0, len(words(t)), brute_force([t], [(1, item)])[0][1]) for i, t in rows)
+    kept = decontamination.drop_contaminated(docs, items)
+    assert kept.schema == docs.schema
+    assert sorted(r.text or "" for r in kept.collect()) == ["", "clean", "clean too"]

@@ -41,6 +41,21 @@ def test_card_numbers_beside_short_numbers(before, after):
         assert pseudonyms.rewrite(out, lambda k, v: pseudonyms.pseudonym(k, v, key, back=True)) == (text, found)
 
 
+@pytest.mark.parametrize("before, after", [("1234 ", ""), ("acct 12345 ", ""), ("card_", ""), ("", "_x"), ("", " 5"),
+                                           *(("", f" {n}") for n in range(100, 1000, 9))])
+def test_a_card_has_one_pseudonym_whatever_stands_beside_it(before, after):
+    replace = lambda k, v: pseudonyms.pseudonym(k, v, b"k" * 16)
+    for card in ("4111 1111 1111 1111", "4111111111111111", "3782 822463 10005"):
+        alone, _ = pseudonyms.rewrite(card, replace)
+        assert pseudonyms.rewrite(f"{before}{card}{after}", replace) == (f"{before}{alone}{after}", 1)
+
+
+def test_a_day_has_one_pseudonym_in_every_format():
+    replace = lambda k, v: pseudonyms.pseudonym(k, v, b"k" * 16)
+    iso, dotted = (pseudonyms.rewrite(t, replace)[0] for t in ("1999-12-31", "31.12.1999"))
+    assert iso.split("-") == dotted.split(".")[::-1]
+
+
 def test_the_network_is_a_permutation():
     for left, right in ((7, 11), (1, 10), (26, 3)):
         images = [pseudonyms.permute(i, left, right, b"k", "t") for i in range(left * right)]

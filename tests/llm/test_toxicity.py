@@ -54,6 +54,13 @@ def test_held_out_accuracy(spark):
     assert {r.doc_id for r in kept.collect()} == {i for i, s in got.items() if s < toxicity.REJECT_AT}
 
 
+def test_labels_of_one_kind_reject_nothing(spark):
+    docs = documents(spark, ["a b", None, "", "the old boat " * 50])
+    for kind in ([], [0] * 4, [1] * 4):
+        labels = spark.createDataFrame(list(enumerate(kind)), "doc_id long, toxic int")
+        assert toxicity.drop_toxic(docs, toxicity.fit(docs, labels)).count() == 4
+
+
 def test_no_labels_and_no_documents(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = toxicity.fit(documents(spark, ["a b"]), none)
