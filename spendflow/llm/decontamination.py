@@ -77,7 +77,8 @@ def with_overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     if shingles.count() <= BROADCAST_ROWS:
         known = F.broadcast(known)
     split = documents.select("doc_id", words(F.col("text")).alias("w"))
-    found = [split.where(F.size("w") >= n).select("doc_id", F.posexplode(_shingles("w", n)).alias("pos", "shingle"))
+    # No filter on the words' number: it would split every text a second time.
+    found = [split.select("doc_id", F.posexplode(F.when(F.size("w") >= n, _shingles("w", n))).alias("pos", "shingle"))
              .join(known, "shingle") for n in lengths or [1]]
     found = stored(reduce(DataFrame.unionByName, found), "shingles")
     counts = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("n"))
