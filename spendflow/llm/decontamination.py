@@ -120,8 +120,10 @@ def overlaps(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WO
 def drop_contaminated(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents without any benchmark passage, columns unchanged; each row is judged by its own text."""
     columns = [F.col(c).alias(f"_{i}") for i, c in enumerate(documents.columns) if c not in ("doc_id", "text")]
-    rows = with_overlaps(documents.select("doc_id", "text", *columns), benchmark).where("n_hit = 0")
-    return rows.select(*[c if c in ("doc_id", "text") else F.col(f"_{i}").alias(c)
+    rows = with_overlaps(documents.select("doc_id", "text", *columns), benchmark)
+    # A filter would be moved to where texts are compared, and split a text again for every comparison.
+    kept = rows.select("*", F.explode(F.when(F.col("n_hit") == 0, F.array(F.lit(True)))).alias("_clean"))
+    return kept.select(*[c if c in ("doc_id", "text") else F.col(f"_{i}").alias(c)
                          for i, c in enumerate(documents.columns)])
 
 
