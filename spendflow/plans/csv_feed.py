@@ -1,15 +1,17 @@
-"""Load a folder of landing CSV files into the raw table, one file after the other.
-
-Each file is known by its name and is its own raw load.  Before a file's rows are
-written, its figures (lines, untypable values, raw rows it replaces) go to a log
-table; once they are written, the file is recorded as loaded.  A restart skips
-recorded files and redoes an interrupted one with the figures already logged, so
-table and log end as after an uninterrupted run.
+"""Load a folder of landing CSV files into the raw table, each as a load of its own in order of arrival.
+
+Files that wait are loaded in batches that leave what loading them one after the
+other would: a month ends with the rows of the last file that holds it.  Before
+rows are written, the files' figures (lines, untypable values, raw rows each one
+replaces) go to a log table; once they are written, the files are recorded as
+loaded.  A restart skips recorded files and redoes an interrupted batch with the
+figures already logged, so table and log end as after an uninterrupted run.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +24,9 @@ from spendflow.session import stored
 from spendflow.sources.landing import bad_fields, feed_files, read_feed_file
 from spendflow.sources.tables import create_table, replace_months
 
+#: Waiting files that are loaded together.
+FILES_AT_ONCE = 50
+
 LOG_SCHEMA = StructType([StructField(name, LongType()) for name in (
     "lines", "bad_values", "months", "rows_removed", "rows_after")] + [StructField("landing_file", StringType())])
 
@@ -57,26 +62,44 @@ def load_feed(spark: SparkSession, folder: str, files: DataFrame, tables: FeedTa
     create_table(spark, tables.log, LOG_SCHEMA, "landing_file")
     found = feed_files(spark, folder)
     waiting = [n for n in dict.fromkeys(pipeline.pending_files(spark, files, tables.loaded)) if n in found]
-    for name in waiting[:stop_after]:
-        lines = stored(read_feed_file(spark, found[name], name), "feed-file")
-        if spark.table(tables.log).where(F.col("landing_file") == name).isEmpty():
-            figures = spark.createDataFrame([_figures(lines, name, spark.table(tables.raw), now)], LOG_SCHEMA)
+    waiting = waiting[:stop_after]
+    logged = {r[0] for r in spark.table(tables.log).select("landing_file").collect()}
+    # An interrupted batch is finished first, as its figures are those of files loaded next.
+    started = [n for n in waiting if n in logged]
+    others = [n for n in waiting if n not in logged]
+    for names in [started, *[others[i:i + FILES_AT_ONCE] for i in range(0, len(others), FILES_AT_ONCE)]]:
+        if not names:
+            continue
+        lines = stored(reduce(DataFrame.unionByName, [read_feed_file(spark, found[n], n) for n in names]), "feed-files")
+        if names is not started:
+            before = {r[0]: r[1] for r in spark.table(tables.raw).groupBy(RAW_PARTITION).count().collect()}
+            figures = spark.createDataFrame(_figures(lines, names, before, now), LOG_SCHEMA)
             replace_months(figures.coalesce(1), tables.log)
-        pipeline.ingest(lines, tables.raw, now, tables.quarantine)
-        pipeline.record_loaded(spark, tables.loaded, [name])
+        pipeline.quarantine(lines, tables.quarantine)
+        replace_months(pipeline.last_file_per_month(lines, files, names, now), tables.raw)
+        pipeline.record_loaded(spark, tables.loaded, names)
     return feed_log(spark, found, files, tables, now)
 
 
-def _figures(lines: DataFrame, name: str, raw: DataFrame | None, now: Clock) -> tuple:
-    """The log row of one file; without ``raw`` (a file that is not loaded) no raw rows are counted."""
-    # One row per month of a single file.
-    months = {r[0]: r[1] for r in raw_rows(lines, now).groupBy(RAW_PARTITION).count().collect()}
-    total, removed, after = sum(months.values()), None, None
-    if raw is not None:
-        before = {r[0]: r[1] for r in raw.groupBy(RAW_PARTITION).count().collect()}
-        removed = sum(before.get(m, 0) for m in months)
-        after = sum(before.values()) - removed + total
-    return total, bad_fields(lines).count(), len(months), removed, after, name
+def _figures(lines: DataFrame, names: list[str], before: dict[int | None, int] | None, now: Clock) -> list[tuple]:
+    """The log rows of files that are loaded in this order over a table with ``before`` rows per month.
+
+    Without ``before`` (files that are not loaded) no raw rows are counted.
+    """
+    months: dict[str, dict[int | None, int]] = {n: {} for n in names}
+    # One row per file and month.
+    for r in raw_rows(lines, now, keep_line_keys=True).groupBy("landing_file", RAW_PARTITION).count().collect():
+        months[r[0]][r[1]] = r[2]
+    bad = {r[0]: r[1] for r in bad_fields(lines).groupBy("landing_file").count().collect()}
+    rows = []
+    for name in names:
+        total, removed, after = sum(months[name].values()), None, None
+        if before is not None:
+            removed = sum(before.get(m, 0) for m in months[name])
+            before = before | months[name]
+            after = sum(before.values())
+        rows.append((total, bad.get(name, 0), len(months[name]), removed, after, name))
+    return rows
 
 
 def feed_log(spark: SparkSession, found: dict[str, str], files: DataFrame, tables: FeedTables,
@@ -90,7 +113,7 @@ def feed_log(spark: SparkSession, found: dict[str, str], files: DataFrame, table
     there = spark.createDataFrame([(n,) for n in found], "landing_file string").coalesce(1)
     unlisted = [r[0] for r in there.join(listed, "landing_file", "left_anti").collect()]
     figures = spark.table(tables.log).unionByName(spark.createDataFrame(
-        [_figures(read_feed_file(spark, found[n], n), n, None, now) for n in unlisted], LOG_SCHEMA))
+        [row for n in unlisted for row in _figures(read_feed_file(spark, found[n], n), [n], None, now)], LOG_SCHEMA))
     done = spark.table(tables.loaded).select("landing_file", F.lit(True).alias("_loaded")).distinct()
     rows = (listed.withColumn("_listed", F.lit(True))
             .join(there.withColumn("_there", F.lit(True)), "landing_file", "full")

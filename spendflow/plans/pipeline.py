@@ -174,7 +174,7 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
     spark = lines.sparkSession
     pending = pending_files(spark, files, progress_table)[:stop_after]
     if catch_up and pending:
-        replace_months(_last_file_per_month(lines, files, pending, now), raw_table)
+        replace_months(last_file_per_month(lines, files, pending, now), raw_table)
         record_loaded(spark, progress_table, pending)
         return spark.table(raw_table)
     for name in pending:
@@ -183,7 +183,7 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
     return spark.table(raw_table)
 
 
-def _last_file_per_month(lines: DataFrame, files: DataFrame, names: list[str],
+def last_file_per_month(lines: DataFrame, files: DataFrame, names: list[str],
                          now: Clock) -> DataFrame:
     """Raw rows that loading ``names`` one by one, in arrival order, would leave.
 
