@@ -105,19 +105,20 @@ def recurring_payments(transactions: DataFrame) -> DataFrame:
         F.least("min", "first.min").alias("min_amount"), F.greatest("max", "first.max").alias("max_amount"))
 
 
-def _latest(spark: SparkSession, tables_dir: str) -> DataFrame:
+def latest_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landing feed typed, with one row per transaction: the version sent last."""
     use_utc(spark)
     return latest_versions(landing_lines(spark, tables_dir), landing_files(spark, tables_dir))
 
 
 def run_refund_matching(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Refunds in the landing feed with their purchases; copies and resends count once."""
-    return refund_matches(_latest(spark, tables_dir))
+    return refund_matches(latest_transactions(spark, tables_dir))
 
 
 def run_recurring_payments(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weekly and monthly payments in the landing feed; copies and resends count once."""
-    return recurring_payments(_latest(spark, tables_dir))
+    return recurring_payments(latest_transactions(spark, tables_dir))
 
 
 RECURRING_PAYMENTS_SQL = (
