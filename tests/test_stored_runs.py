@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from spendflow.plans import pipeline, runs
 from spendflow.plans.layers import curated_rows, raw_rows, summary_for_rule
+from spendflow.schemas import LANDING_FIELDS
 from spendflow.session import new_database
 from tests.oracle import assert_rows_equal
 
@@ -38,6 +39,26 @@ def test_owner_runs_match_in_memory_layers(spark, small):
         assert_rows_equal(got.where(F.col("owner") == s.owner).drop("owner"), want)
 
 
+def test_owners_share_lines_that_are_typed_once(spark, small, monkeypatch):
+    # Made-up lines: padded, blank, empty, missing and untypable fields.
+    texts = ["12,50", " 7 ", "   ", "", None, "2024-01-31 10:00:00", "2024-1-3"]
+    lines = spark.createDataFrame([("f", n, *[texts[(n + k) % 7] for k in range(len(LANDING_FIELDS))]) for n in range(7)],
+                                  "landing_file string, line_no long, "
+                                  + ", ".join(f"`{name}` string" for name in LANDING_FIELDS))
+    given = []
+
+    def spy(lines, tables, *rules):
+        given.append(lines)
+        return spark.table(tables.summary)
+
+    monkeypatch.setattr(runs, "landing_lines", lambda *_: lines)
+    monkeypatch.setattr(pipeline, "run_pipeline", spy)
+    runs.owner_runs(spark, small)
+    assert {dict(g.dtypes)["amt"] for g in given} == {"decimal(18,2)"}
+    assert len({tuple(g.inputFiles()) for g in given}) == 1
+    assert_rows_equal(raw_rows(given[0], runs.SNAPSHOT_CLOCK), raw_rows(lines, runs.SNAPSHOT_CLOCK))
+
+
 def test_arrival_restart_equals_uninterrupted(spark, small):
     lines, files = runs.landing_lines(spark, small), runs.landing_files(spark, small)
     results = []
