@@ -31,9 +31,10 @@ def holder_periods(rows: DataFrame) -> DataFrame:
     outer white space make no difference.  ``valid_to`` is the start of the next
     period, NULL for the last.
 
-    A card may hold a large share of all lines, so its lines are put in order
-    day by day.  Only what was known at the end of each day, and the pieces of
-    periods within days, are put in order per card.
+    A card may hold a large share of all lines, and its details may change with
+    each of them, so lines and periods are put in order day by day.  Per card
+    only days are: what was known at the end of each, how many periods started
+    on it, and when the first of them did.
     """
     times = rows.where("cc_num <> '' and trans_date_trans_time is not null").groupBy(
         "cc_num", F.col("trans_date_trans_time").alias("at")).agg(
@@ -60,11 +61,19 @@ def holder_periods(rows: DataFrame) -> DataFrame:
     pieces = marked.withColumn("piece", F.sum("starts").over(day)).groupBy("cc_num", "day", "piece").agg(
         F.min(F.struct("at", "starts", "now")).alias("head"), F.sum("lines").alias("lines"))
 
-    card = Window.partitionBy("cc_num").orderBy("head.at")
-    periods = pieces.withColumn("period", F.sum("head.starts").over(card)).groupBy("cc_num", "period").agg(
-        F.min("head").alias("head"), F.sum("lines").alias("lines"))
-    return periods.select("cc_num", F.col("head.at").alias("valid_from"), F.lead("head.at").over(card).alias("valid_to"),
-                          "head.now.*", "lines")
+    # Every piece but the one that a day begins with in an earlier period starts one.
+    pieces = stored(pieces.withColumn("next", F.lead("head.at").over(
+        Window.partitionBy("cc_num", "day").orderBy("head.at"))), "holder-pieces")
+    starts = pieces.groupBy("cc_num", "day").agg(
+        F.max("piece").alias("starts"), F.min(F.when(F.col("head.starts") == 1, F.col("head.at"))).alias("first_start"))
+    after = Window.partitionBy("cc_num").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = starts.select("cc_num", "day", F.coalesce(F.sum("starts").over(before), F.lit(0)).alias("earlier_periods"),
+                         F.last("first_start", True).over(after).alias("next_day_start"))
+    periods = pieces.join(days, ["cc_num", "day"]).groupBy(
+        "cc_num", (F.col("earlier_periods") + F.col("piece")).alias("period")).agg(
+        F.min(F.struct("head.at", "head.now", F.coalesce("next", "next_day_start").alias("valid_to"))).alias("head"),
+        F.sum("lines").alias("lines"))
+    return periods.select("cc_num", F.col("head.at").alias("valid_from"), "head.valid_to", "head.now.*", "lines")
 
 
 def run_cardholder_history(spark: SparkSession, tables_dir: str) -> DataFrame:
