@@ -8,6 +8,7 @@ clock are parameters, so one pipeline serves every owner's set of tables.
 from __future__ import annotations
 
 import hashlib
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
@@ -29,9 +30,11 @@ from spendflow.schemas import (
 from spendflow.session import scratch_path, stored
 from spendflow.sources.landing import bad_fields
 from spendflow.sources.tables import (
+    adopt_months,
     create_table,
     drop_months,
     in_months,
+    managed_folder,
     replace_months,
     replace_table,
     set_months,
@@ -161,9 +164,9 @@ def pending_files(spark: SparkSession, files: DataFrame, progress_table: str) ->
 
 
 def record_loaded(spark: SparkSession, progress_table: str, names: list[str]) -> None:
-    rows = spark.createDataFrame([(n,) for n in names], "landing_file string")
-    rows.select("landing_file", F.current_timestamp().alias("loaded_at")) \
-        .write.insertInto(progress_table)
+    rows = spark.range(0, 1, 1, 1).select(F.explode(F.lit(names)).alias("landing_file"),
+                                          F.current_timestamp().alias("loaded_at"))
+    rows.write.insertInto(progress_table)
 
 
 def lines_by_file(lines: DataFrame, names: list[str]) -> Callable[[str], DataFrame]:
@@ -181,6 +184,28 @@ def lines_by_file(lines: DataFrame, names: list[str]) -> Callable[[str], DataFra
     return lambda name: kept.where(F.col("_file") == hashlib.md5(name.encode()).hexdigest()).drop("_file")
 
 
+def raw_months_by_file(lines: DataFrame, names: list[str], raw_table: str, folder: str,
+                       now: Clock) -> dict[str, dict[int | None, str]]:
+    """Raw rows of the files ``names``, written below the table's ``folder`` in one pass.
+
+    Returns the folder of every month by file.
+    """
+    path = f"{folder}/_loads-{uuid.uuid4().hex[:12]}"  # not read as part of the table
+    waiting = lines.where(F.col("landing_file").isin(names))
+    # By checksum, as names can be empty or too long for a folder.
+    rows = raw_rows(waiting, now, keep_line_keys=True).select(
+        F.md5("landing_file").alias("_file"),
+        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in lines.sparkSession.table(raw_table).schema])
+    rows.hint("rebalance", "_file", RAW_PARTITION).write.partitionBy("_file", RAW_PARTITION).parquet(path)
+    # One row per file and month.
+    written = lines.sparkSession.read.schema(rows.schema).parquet(path).select("_file", RAW_PARTITION).distinct().collect()
+    months: dict[str, dict[int | None, str]] = {}
+    for file, month in written:
+        value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
+        months.setdefault(file, {})[month] = f"{path}/_file={file}/{RAW_PARTITION}={value}"
+    return {n: months.get(hashlib.md5(n.encode()).hexdigest(), {}) for n in names}
+
+
 def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
                       progress_table: str, now: Clock = None,
                       stop_after: int | None = None, catch_up: bool = False) -> DataFrame:
@@ -189,7 +214,9 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
     Each file is its own load and replaces the months it contains.  A file is
     recorded in ``progress_table`` once its write has committed, so a restart
     skips committed files and redoes one whose write was interrupted (a month
-    rewrite is idempotent).  ``stop_after`` ends the run after that many files,
+    rewrite is idempotent).  With a fixed clock and a table that owns its files,
+    the rows of all pending files are typed and written in one pass; a load then
+    only puts its file's months in place.  ``stop_after`` ends the run after that many files,
     as a stop would.  With ``catch_up`` a backlog of pending files is loaded
     in one job and one write that leaves exactly what the one-by-one loads
     would, then all of them are recorded: one distributed job instead of one
@@ -201,6 +228,13 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
         replace_months(last_file_per_month(lines, files, pending, now), raw_table)
         record_loaded(spark, progress_table, pending)
         return spark.table(raw_table)
+    folder = managed_folder(spark, raw_table) if now is not None and len(pending) > 1 else None
+    if folder is not None:
+        months = raw_months_by_file(lines, pending, raw_table, folder, now)
+        for name in pending:
+            adopt_months(spark, raw_table, months.pop(name, {}))
+            record_loaded(spark, progress_table, [name])
+        return spark.table(raw_table)
     lines_of = lines_by_file(lines, pending)
     for name in pending:
         ingest(lines_of(name), raw_table, now)
