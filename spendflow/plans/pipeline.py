@@ -198,9 +198,9 @@ def raw_months_by_file(lines: DataFrame, names: list[str], raw_table: str, folde
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in lines.sparkSession.table(raw_table).schema])
     rows.hint("rebalance", "_file", RAW_PARTITION).write.partitionBy("_file", RAW_PARTITION).parquet(path)
     # One row per file and month.
-    written = lines.sparkSession.read.schema(rows.schema).parquet(path).select("_file", RAW_PARTITION).distinct().collect()
+    written = lines.sparkSession.read.schema(rows.schema).parquet(path).select("_file", RAW_PARTITION).distinct()
     months: dict[str, dict[int | None, str]] = {}
-    for file, month in written:
+    for file, month in written.collect():
         value = "__HIVE_DEFAULT_PARTITION__" if month is None else month
         months.setdefault(file, {})[month] = f"{path}/_file={file}/{RAW_PARTITION}={value}"
     return {n: months.get(hashlib.md5(n.encode()).hexdigest(), {}) for n in names}

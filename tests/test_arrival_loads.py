@@ -35,8 +35,8 @@ def test_each_load_takes_its_own_file_and_months_only(spark, data_root, monkeypa
 
 def test_waiting_files_are_typed_in_one_pass_and_put_in_place_one_by_one(spark, monkeypatch):
     # Made up: both files hold May, one a line without a time, whose month is NULL.
-    sent = [("b.csv", 2, "1", "2023-05-01 10:00:00"), ("b.csv", 3, "2", None), ("a 'x'.csv", 2, "3", "2023-05-02 10:00:00"),
-            ("a 'x'.csv", 3, "4", "2023-06-02 10:00:00")]
+    sent = [("b.csv", 2, "1", "2023-05-01 10:00:00"), ("b.csv", 3, "2", None),
+            ("a 'x'.csv", 2, "3", "2023-05-02 10:00:00"), ("a 'x'.csv", 3, "4", "2023-06-02 10:00:00")]
     rows = [(file, at, number, time, *[None] * (len(LANDING_FIELDS) - 2)) for file, at, number, time in sent]
     lines = spark.createDataFrame(rows, ", ".join(["landing_file string", "line_no long",
                                                    *[f"`{f}` string" for f in LANDING_FIELDS]]))
