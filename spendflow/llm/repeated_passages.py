@@ -49,17 +49,38 @@ def word_hashes(text: str | None) -> np.ndarray:
     return pd.util.hash_array(np.array(words, dtype=object), categorize=False) if words else np.empty(0, np.uint64)
 
 
+def _folded(hashes: np.ndarray) -> np.ndarray:
+    return hashes ^ (hashes >> np.uint64(32))
+
+
 def _mixed(parts: list[np.ndarray]) -> np.ndarray:
+    """One hash of several folded ones."""
     rolled = np.zeros(len(parts[0]), np.uint64)
     for part, factor in zip(parts, FACTORS):
-        rolled += (part ^ (part >> np.uint64(32))) * factor
+        rolled += part * factor
     return (rolled ^ (rolled >> np.uint64(29))) * np.uint64(0x9E3779B97F4A7C15)
 
 
+def _over_windows(pick: np.ufunc, values: np.ndarray) -> np.ndarray:
+    """The least or greatest value of every run of ``SPREAD`` values, from runs that double in length."""
+    size = 1
+    while size < SPREAD:
+        step = min(size, SPREAD - size)
+        values, size = pick(values[:-step], values[step:]), size + step
+    return values
+
+
 def _least(hashes: np.ndarray) -> np.ndarray:
     """Positions of the hashes that are the least of ``SPREAD`` neighbours."""
     if len(hashes) <= SPREAD:
         return np.array([hashes.argmin()])
+    # A hash is the least of a window if it equals the greatest of the least ones of all windows that hold it.
+    least = _over_windows(np.minimum, hashes)
+    edge = np.zeros(SPREAD - 1, hashes.dtype)
+    at = np.flatnonzero(_over_windows(np.maximum, np.concatenate([edge, least, edge])) == hashes)
+    if not ((np.diff(at) < SPREAD) & (np.diff(hashes[at]) == 0)).any():
+        return at
+    # Of equal hashes in a window only the first counts.
     windows = np.lib.stride_tricks.sliding_window_view(hashes, SPREAD)
     return np.unique(windows.argmin(axis=1) + np.arange(len(windows)))
 
@@ -69,11 +90,12 @@ def seeds(words: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     n = len(words) - SEED_WORDS + 1
     if n <= 0:
         return np.empty(0, np.uint64), np.empty(0, int), np.empty(0, np.uint64)
-    rolled = _mixed([words[k:k + n] for k in range(SEED_WORDS)])
+    folded = _folded(words)  # once, not for each of the seeds that hold a word
+    rolled = _mixed([folded[k:k + n] for k in range(SEED_WORDS)])
     at = _least(rolled)
     windows = np.zeros(len(at), np.uint64)
     whole = at[at <= len(words) - WINDOW_WORDS]
-    windows[:len(whole)] = _mixed([rolled[whole + k] for k in COVER]) | np.uint64(1)
+    windows[:len(whole)] = _mixed([_folded(rolled[whole + k]) for k in COVER]) | np.uint64(1)
     return rolled[at], at, windows
 
 
