csv_feed_load: count the months of waiting files once and pick their last files without a shuffle

Symptom: After the CSV files were read, loading a batch of them scanned all its lines six more times and shuffled every typed row twice to find the last file of each month.
Evidence: With 116,669 lines in 24 files on three executors, 963,418 rows were read and 92 MB shuffled, 35 MB of them to lay out the feed; all typed rows (28 MB) went through each of two joins although 3,143 rows are kept.
Fix: The months of each file are counted once and stored; the quarantine, the log and the choice of the last files use them. Untypable values are counted from those quarantined. The last file of each month is stored before it is joined, so Spark broadcasts these few rows and leaves the lines where they are.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2022 -> 1523 s, shuffle 7.46 -> 3.51 GB, spill 0.00 -> 0.00 GB, read 7.19 -> 6.49 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 9689 -> 6876 s, shuffle 49.32 -> 21.12 GB, spill 0.00 -> 0.00 GB, read 43.28 -> 39.06 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 404 -> 404 MB; with hot keys, at 1 GB of input CPU 1970 -> 1575 s, shuffle 8.09 -> 3.50 GB, spill 0.00 -> 0.00 GB, read 7.17 -> 6.46 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -71,26 +71,33 @@ def load_feed(spark: SparkSession, folder: str, files: DataFrame, tables: FeedTa
         if not names:
             continue
         lines = stored(reduce(DataFrame.unionByName, [read_feed_file(spark, found[n], n) for n in names]), "feed-files")
+        months = stored(_months(lines, now), "feed-months")
+        errors = pipeline.quarantine(lines, tables.quarantine, months)
         if names is not started:
             before = {r[0]: r[1] for r in spark.table(tables.raw).groupBy(RAW_PARTITION).count().collect()}
-            figures = spark.createDataFrame(_figures(lines, names, before, now), LOG_SCHEMA)
+            figures = spark.createDataFrame(_figures(months, errors, names, before), LOG_SCHEMA)
             replace_months(figures.coalesce(1), tables.log)
-        pipeline.quarantine(lines, tables.quarantine)
-        replace_months(pipeline.last_file_per_month(lines, files, names, now), tables.raw)
+        replace_months(pipeline.last_file_per_month(lines, files, names, now, months), tables.raw)
         pipeline.record_loaded(spark, tables.loaded, names)
     return feed_log(spark, found, files, tables, now)
 
 
-def _figures(lines: DataFrame, names: list[str], before: dict[int | None, int] | None, now: Clock) -> list[tuple]:
+def _months(lines: DataFrame, now: Clock) -> DataFrame:
+    """The months that each landing file holds, with their lines."""
+    return raw_rows(lines, now, keep_line_keys=True).groupBy("landing_file", RAW_PARTITION).count()
+
+
+def _figures(held: DataFrame, errors: DataFrame, names: list[str], before: dict[int | None, int] | None) -> list[tuple]:
     """The log rows of files that are loaded in this order over a table with ``before`` rows per month.
 
-    Without ``before`` (files that are not loaded) no raw rows are counted.
+    ``held`` has their months (see :func:`_months`) and ``errors`` the values that
+    do not type.  Without ``before`` (files that are not loaded) no raw rows are counted.
     """
     months: dict[str, dict[int | None, int]] = {n: {} for n in names}
     # One row per file and month.
-    for r in raw_rows(lines, now, keep_line_keys=True).groupBy("landing_file", RAW_PARTITION).count().collect():
+    for r in held.collect():
         months[r[0]][r[1]] = r[2]
-    bad = {r[0]: r[1] for r in bad_fields(lines).groupBy("landing_file").count().collect()}
+    bad = {r[0]: r[1] for r in errors.groupBy("landing_file").count().collect()}
     rows = []
     for name in names:
         total, removed, after = sum(months[name].values()), None, None
@@ -112,8 +119,10 @@ def feed_log(spark: SparkSession, found: dict[str, str], files: DataFrame, table
     listed = files.groupBy("landing_file").agg(F.min("arrived_at").alias("arrived_at"))
     there = spark.createDataFrame([(n,) for n in found], "landing_file string").coalesce(1)
     unlisted = [r[0] for r in there.join(listed, "landing_file", "left_anti").collect()]
+    lines_of = {n: read_feed_file(spark, found[n], n) for n in unlisted}
     figures = spark.table(tables.log).unionByName(spark.createDataFrame(
-        [row for n in unlisted for row in _figures(read_feed_file(spark, found[n], n), [n], None, now)], LOG_SCHEMA))
+        [row for n, lines in lines_of.items() for row in _figures(_months(lines, now), bad_fields(lines), [n], None)],
+        LOG_SCHEMA))
     done = spark.table(tables.loaded).select("landing_file", F.lit(True).alias("_loaded")).distinct()
     rows = (listed.withColumn("_listed", F.lit(True))
             .join(there.withColumn("_there", F.lit(True)), "landing_file", "full")

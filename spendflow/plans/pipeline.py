@@ -66,12 +66,13 @@ def create_layer_tables(spark: SparkSession, tables: LayerTables) -> None:
     create_table(spark, tables.summary, SUMMARY_SCHEMA, SUMMARY_PARTITION)
 
 
-def quarantine(lines: DataFrame, table: str) -> None:
-    """Store the field values that do not type in ``table``, created if missing.
+def quarantine(lines: DataFrame, table: str, files: DataFrame | None = None) -> DataFrame:
+    """Store the field values that do not type in ``table``, created if missing, and return them.
 
     The table is partitioned by landing file and a file's values replace those
     of an earlier load of it, so loading a file again repeats nothing and a
-    corrected file leaves none.
+    corrected file leaves none.  ``files`` names the landing files of ``lines``,
+    if they are known, and spares reading the lines for them.
     """
     errors = bad_fields(lines).select("line_no", "field", "raw_value", "landing_file")
     create_table(lines.sparkSession, table, errors.schema, "landing_file")
@@ -79,9 +80,10 @@ def quarantine(lines: DataFrame, table: str) -> None:
     replace_months(errors, table, balance_by="landing_file")
     # Names of files that have no errors any more.
     corrected = (lines.sparkSession.table(table).select("landing_file").distinct()
-                 .join(lines.select("landing_file"), "landing_file", "left_semi")
+                 .join((lines if files is None else files).select("landing_file"), "landing_file", "left_semi")
                  .join(errors.select("landing_file"), "landing_file", "left_anti").collect())
     drop_months(lines.sparkSession, table, [r.landing_file for r in corrected])
+    return errors
 
 
 def ingest(lines: DataFrame, raw_table: str, now: Clock = None, quarantine_table: str | None = None) -> None:
@@ -243,18 +245,19 @@ def ingest_by_arrival(lines: DataFrame, files: DataFrame, raw_table: str,
 
 
 def last_file_per_month(lines: DataFrame, files: DataFrame, names: list[str],
-                         now: Clock) -> DataFrame:
+                         now: Clock, held: DataFrame | None = None) -> DataFrame:
     """Raw rows that loading ``names`` one by one, in arrival order, would leave.
 
     Each month ends with the rows of the last of those files that holds it,
     so one month-replacing write of these rows equals the per-file loads.
+    ``held`` has the months of each ``landing_file``, if they are known, and
+    spares reading the lines for them.  The last files are stored first: Spark
+    then knows how few they are and joins them without shuffling the rows.
     """
-    spark = lines.sparkSession
-    chosen = spark.createDataFrame([(n,) for n in names], "landing_file string")
-    arrived = files.select("landing_file", "arrived_at").join(chosen, "landing_file")
+    arrived = files.select("landing_file", "arrived_at").where(F.col("landing_file").isin(names))
     rows = raw_rows(lines, now, keep_line_keys=True).join(arrived, "landing_file")
-    final = rows.groupBy(F.col("anomes").alias("_month")).agg(
-        F.max(F.struct("arrived_at", "landing_file")).alias("_final"))
+    final = stored((rows if held is None else held.join(arrived, "landing_file")).groupBy(
+        F.col("anomes").alias("_month")).agg(F.max(F.struct("arrived_at", "landing_file")).alias("_final")), "last-files")
     keep = rows.join(final, F.col("anomes").eqNullSafe(F.col("_month"))).where(
         F.col("landing_file") == F.col("_final.landing_file"))
     return keep.select(*RAW_COLUMNS)
