incremental_refresh: write the rows of each layer once and note their months on the way

Symptom: A refresh read the merged batch five times and wrote every rebuilt layer twice: to working files first, then to its table, followed by another read to see which months had rows left.
Evidence: Merging 116,669 lines read 1,644,765 rows. With 1.17 million lines 7.8 million rows were written, and storing and writing the merged raw rows alone took 50 of 152 CPU seconds.
Fix: The months in a write are observed while it runs, so each layer goes straight to its table; Spark writes new rows aside before it replaces months, so they may come from the table itself. Stored rows that the batch replaces are kept as a short list and the raw rows are filtered by it instead of by the whole batch. Lines without a number are searched by a filter that Parquet can skip data with.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1283 -> 1052 s, shuffle 4.94 -> 4.24 GB, spill 0.00 -> 0.00 GB, read 6.33 -> 3.47 GB, longest task 22 -> 25 s, peak JVM execution memory of a task 503 -> 503 MB; at 6 GB of input CPU 5500 -> 4155 s, shuffle 30.42 -> 26.35 GB, spill 0.00 -> 0.00 GB, read 37.80 -> 20.60 GB, longest task 36 -> 32 s, peak JVM execution memory of a task 772 -> 705 MB; with hot keys, at 1 GB of input CPU 1266 -> 979 s, shuffle 4.99 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 6.24 -> 3.42 GB, longest task 21 -> 21 s, peak JVM execution memory of a task 503 -> 503 MB.

@@ -1,7 +1,7 @@
 """Repairs of the stored raw, curated and summary tables, and previews of loads.
 
 Each job rewrites only the months it must.  Every write replaces whole months
-with rows that no longer depend on the table, so a stopped job is simply run again.
+once all their rows are written aside, so a stopped job is simply run again.
 """
 
 from __future__ import annotations
@@ -66,9 +66,9 @@ def refresh_months(lines: DataFrame, files: DataFrame, tables: LayerTables, log_
     set_months(raw, tables.raw, months)
     affected = list(opened)
     curated = curated_rows(spark.table(tables.raw).where(in_months(RAW_PARTITION, affected)), mode, now)
-    set_months(stored(curated, "refreshed-curated"), tables.curated, affected)
+    set_months(curated, tables.curated, affected)
     summary = summary_for_rule(spark.table(tables.curated).where(in_months(CURATED_PARTITION, affected)), age_rule, now)
-    set_months(stored(summary, "refreshed-summary"), tables.summary, affected)
+    set_months(summary, tables.summary, affected)
     note([(r.run, None, True) for r in runs if not r.done] + [(run, None, True)])
     return spark.table(tables.summary)
 

@@ -35,6 +35,7 @@ from spendflow.sources.tables import (
     drop_months,
     in_months,
     managed_folder,
+    noting_months,
     replace_months,
     replace_table,
     set_months,
@@ -361,21 +362,25 @@ def merged_months(lines: DataFrame, files: DataFrame, raw_table: str,
                   now: Clock = None) -> tuple[list[int | None], DataFrame]:
     """The months of the raw table that merging a batch by trans_num changes, and all their rows after it.
 
-    Nothing is written to the table.  A month changes if a row is added to it or replaced in it.
+    Nothing is written to the table, and the rows are still to be read from it.
+    A month changes if a row is added to it or replaced in it.
     """
-    stored_rows = lines.sparkSession.table(raw_table)
-    no_key = raw_rows(lines, now).where(F.col("trans_num").isNull())
-    incoming = stored(latest_versions(lines, files, now).select(*RAW_COLUMNS).unionByName(no_key), "merge")
-    keys = incoming.where(F.col("trans_num").isNotNull()).select("trans_num")
-    leaving = stored_rows.join(keys, "trans_num", "left_semi").select(RAW_PARTITION)
-    # One row per month: the partitions to read.
-    months = [r[0] for r in incoming.select(RAW_PARTITION).unionByName(leaving).distinct().collect()]
+    stored_rows, number = lines.sparkSession.table(raw_table), F.col("trans_num")
+    # Said of the text sent too, so that Parquet files skip what has no such lines.
+    no_key = raw_rows(lines.where(number.isNull() | (number == "")), now).where(number.isNull())
+    incoming, months_in = noting_months(
+        latest_versions(lines, files, now).select(*RAW_COLUMNS).unionByName(no_key))
+    incoming = stored(incoming, "merge")
+    leaving, months_out = noting_months(stored_rows.join(
+        incoming.where(number.isNotNull()), "trans_num", "left_semi").select("trans_num", RAW_PARTITION))
+    leaving = stored(leaving, "replaced")
+    months = list(months_in() | months_out())
     here = stored_rows.where(in_months(RAW_PARTITION, months))
-    added = incoming.where(F.col("trans_num").isNull()).distinct().alias("added")
+    added = incoming.where(number.isNull()).distinct().alias("added")
     same = [F.col(f"here.{c}").eqNullSafe(F.col(f"added.{c}")) for c in RAW_COLUMNS]
-    kept = here.where(F.col("trans_num").isNotNull()).join(keys, "trans_num", "left_anti").unionByName(
-        here.where(F.col("trans_num").isNull()).alias("here").join(added, same, "left_anti"))
-    return months, stored(kept.select(*RAW_COLUMNS).unionByName(incoming), "merged")
+    kept = here.where(number.isNotNull()).join(leaving, "trans_num", "left_anti").unionByName(
+        here.where(number.isNull()).alias("here").join(added, same, "left_anti"))
+    return months, kept.select(*RAW_COLUMNS).unionByName(incoming)
 
 
 def upsert_by_trans_num(lines: DataFrame, files: DataFrame, raw_table: str,

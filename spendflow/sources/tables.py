@@ -9,9 +9,9 @@ concurrent writers to different tables cannot disturb each other.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -172,14 +172,25 @@ def in_months(column: str, months: Sequence[int | None]) -> Column:
     return known | month.isNull() if None in months else month.isNotNull() & known
 
 
+def noting_months(rows: DataFrame) -> tuple[DataFrame, Callable[[], set[int | None]]]:
+    """``rows``, and what gives the months they hold, noted while they are written, so that they are read once.
+
+    The month is the last column; None is the NULL month.
+    """
+    written, month = Observation(), F.col(rows.columns[-1])
+    noted = rows.observe(written, F.collect_set(month).alias("months"), F.bool_or(month.isNull()).alias("unknown"))
+    return noted, lambda: {*written.get["months"], *([None] if written.get["unknown"] else [])}
+
+
 def set_months(rows: DataFrame, name: str, months: Sequence[int | None]) -> None:
     """Leave exactly ``rows`` in ``months`` of a table: a month without rows is dropped, others stay.
 
-    ``rows`` must not depend on the table and hold no other month.
+    ``rows`` must hold no other month.  They are computed once and written aside
+    before the months are replaced, so they may come from the table itself.
     """
-    replace_months(rows, name)
-    filled = {r[0] for r in rows.select(rows.columns[-1]).distinct().collect()}
-    drop_months(rows.sparkSession, name, [m for m in months if m not in filled])
+    noted, filled = noting_months(rows)
+    replace_months(noted, name)
+    drop_months(rows.sparkSession, name, [m for m in months if m not in filled()])
 
 
 def read_table(spark: SparkSession, name: str) -> DataFrame:

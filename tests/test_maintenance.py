@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spendflow.plans import behaviour, exports, maintenance, pipeline, quality, runs
-from spendflow.schemas import LANDING_FIELDS
+from spendflow.schemas import LANDING_FIELDS, RAW_PARTITION, RAW_SCHEMA
 from spendflow.session import new_database
 from spendflow.sources import tables as tables_module
 from tests.oracle import assert_rows_equal, assert_same_rows
@@ -126,3 +126,36 @@ def test_a_corrected_file_leaves_no_quarantined_value(spark, odd):
     pipeline.quarantine(corrected, table)
     assert others.count() > 0
     assert_rows_equal(spark.table(table), others)
+
+
+def test_months_can_be_set_from_rows_of_the_table_itself(spark):
+    table = f"{new_database(spark, 'itself')}.months"
+    rows = spark.createDataFrame([(1, 202301), (2, 202301), (3, 202302), (4, None), (5, 202303)], "n int, month int")
+    tables_module.load_table(spark, table, rows, "month")
+    chosen = [202301, 202302, None]
+    tables_module.set_months(spark.table(table).where("(month = 202301 or month is null) and n <> 1"), table, chosen)
+    assert sorted((r.n, r.month) for r in spark.table(table).collect()) == [(2, 202301), (4, None), (5, 202303)]
+    tables_module.set_months(spark.table(table).where("false"), table, chosen)
+    assert [(r.n, r.month) for r in spark.table(table).collect()] == [(5, 202303)]
+
+
+def test_merge_keeps_lines_without_a_number_apart(spark):
+    # Made up: numbers that are missing, empty or blank, and a correction that moves to another month.
+    sent = [(2, "1", "2023-05-01 10:00:00", None), (3, "2", "2023-05-01 10:00:00", ""), (4, "3", None, " "),
+            (5, "4", None, " "), (6, "5", "2023-06-01 10:00:00", "x")]
+
+    def lines(rows):
+        return spark.createDataFrame(
+            [("a", at, *[{"id": number, "trans_date_trans_time": time, "trans_num": key}.get(f) for f in LANDING_FIELDS])
+             for at, number, time, key in rows],
+            ", ".join(["landing_file string", "line_no long", *[f"`{f}` string" for f in LANDING_FIELDS]]))
+
+    files = spark.sql("SELECT 'a' AS landing_file, timestamp'2023-06-02' AS arrived_at")
+    table = f"{new_database(spark, 'numbers')}.raw"
+    tables_module.create_table(spark, table, RAW_SCHEMA, RAW_PARTITION)
+    pipeline.ingest(lines([(2, "8", "2023-01-01 10:00:00", "x"), (3, "9", "2023-01-01 10:00:00", None)] * 2), table,
+                    "2023-02-01 02:00:00")
+    for _ in range(2):
+        pipeline.upsert_by_trans_num(lines(sent), files, table, runs.SNAPSHOT_CLOCK)
+        held = sorted((r.id, r.anomes or 0) for r in spark.table(table).collect())
+        assert held == [(1, 202305), (2, 202305), (4, 0), (5, 202306), (9, 202301), (9, 202301)]
